@@ -19,16 +19,33 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+# Readings are summed in millionths as 64-bit integers: the sum is exact for
+# values with up to six decimals, whatever order partial sums arrive in.
+MEAN_UNITS = 1_000_000
+
+
+def exact_mean(col: str) -> Column:
+    """Mean of the non-null values, with the sum taken exactly in millionths.
+
+    A floating-point sum depends on the order partial sums are combined, and
+    a day's mean is later rounded half up; an exact sum makes ties round the
+    same way on any partitioning.  NULL when the group has no value.
+    """
+    units = F.sum(F.round(F.col(col) * MEAN_UNITS).cast("long"))
+    n = F.count(col)
+    return F.when(n > 0, units.cast("double") / F.lit(float(MEAN_UNITS)) / n)
+
+
 def daily_mean(rows: DataFrame, cols: Sequence[str], key: str | Sequence[str] = "station_id",
                date_col: str = "date") -> DataFrame:
     """Mean of each column per key and day, skipping NULL; an all-NULL day stays as NULLs.
 
-    ``avg`` is algebraic, so Spark combines partial sums map-side before the
+    Sums and counts are algebraic, so Spark combines them map-side before the
     shuffle: a station holding a large share of readings sends one partial row
     per task and day, not its raw readings.
     """
     keys = _keys(key)
-    return rows.groupBy(*keys, date_col).agg(*[F.avg(c).alias(c) for c in cols])
+    return rows.groupBy(*keys, date_col).agg(*[exact_mean(c).alias(c) for c in cols])
 
 
 def densify_daily(df: DataFrame, cols: Sequence[str], key: str | Sequence[str] = "station_id",
