@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.session import materialize
+
 SKETCH_ACCURACY = 10000
 
 
@@ -44,7 +46,8 @@ def exact_percentile(df: DataFrame, keys, value: str, p: float, name: str = "val
     (non-null values) and ``name``; groups without a value give no row.
     """
     keys = _keys(keys)
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    vals = materialize(df.where(F.col(value).isNotNull())
+                       .select(*keys, F.col(value).cast("double").alias("_v")))
     rank = rank or (lambda n: F.lit(p) * (n - 1))
     # The sketch's rank error is at most n / accuracy; a bracket of a few ranks
     # around the wanted one is enough for large groups, small groups take more.

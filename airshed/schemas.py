@@ -178,6 +178,21 @@ PARAM_BODY = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
+DAILY_BODY = T.StructType([
+    T.StructField("utc_offset_seconds", T.LongType()),
+    T.StructField("daily", T.StructType(
+        [T.StructField("time", T.ArrayType(T.StringType()))]
+        + [T.StructField(name, T.ArrayType(T.DoubleType())) for name in DAILY_ARRAYS.values()])),
+    T.StructField(CORRUPT, T.StringType()),
+])
+
+HOURLY_BODY = T.StructType([
+    T.StructField("hourly", T.StructType(
+        [T.StructField("time", T.ArrayType(T.StringType()))]
+        + [T.StructField(name, T.ArrayType(T.DoubleType())) for name in HOURLY_ARRAYS])),
+    T.StructField(CORRUPT, T.StringType()),
+])
+
 ARRAY_BODY = T.StructType([
     T.StructField("utc_offset_seconds", T.LongType()),
     T.StructField("daily", T.StructType(

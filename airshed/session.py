@@ -67,3 +67,23 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
     """A fresh folder under the shared checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark, fallback)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once for several passes over it.
+
+    With a shared checkpoint folder configured the rows are checkpointed there
+    (reliable storage, lineage cut, survives lost executors); otherwise they
+    are persisted in memory and on disk and recomputed from lineage if lost.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out

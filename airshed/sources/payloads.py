@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.schemas import (ARRAY_BODY, CORRUPT, DAILY_ARRAYS, HOURLY_ARRAYS, PARAM_BODY,
-                             PARAM_NAMES, PARAM_RAIN_FALLBACK, WEATHER)
+from airshed.schemas import (ARRAY_BODY, CORRUPT, DAILY_ARRAYS, DAILY_BODY, HOURLY_ARRAYS,
+                             HOURLY_BODY, PARAM_BODY, PARAM_NAMES, PARAM_RAIN_FALLBACK, WEATHER)
 from airshed.sources.readings import SENTINEL
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -99,7 +99,7 @@ def param_quarantine(payloads: DataFrame) -> DataFrame:
 
 def parse_array_bodies(payloads: DataFrame) -> DataFrame:
     """Add ``parsed`` (declared schema) and ``reason`` (NULL when the daily block exists)."""
-    parsed = payloads.withColumn("parsed", F.from_json("body", ARRAY_BODY, JSON_OPTIONS))
+    parsed = payloads.withColumn("parsed", F.from_json("body", DAILY_BODY, JSON_OPTIONS))
     reason = (F.when(F.col(f"parsed.{CORRUPT}").isNotNull(), F.lit("bad_json"))
               .when(F.col("parsed.daily").isNull(), F.lit("no_daily")))
     return parsed.withColumn("reason", reason)
@@ -139,7 +139,7 @@ def array_quarantine(payloads: DataFrame) -> DataFrame:
 
 def array_hourly_rows(payloads: DataFrame) -> DataFrame:
     """One row per (payload_id, time) of every hourly block; wind stays in km/h."""
-    parsed = (payloads.withColumn("parsed", F.from_json("body", ARRAY_BODY, JSON_OPTIONS))
+    parsed = (payloads.withColumn("parsed", F.from_json("body", HOURLY_BODY, JSON_OPTIONS))
               .where(F.col(f"parsed.{CORRUPT}").isNull() & F.col("parsed.hourly").isNotNull()))
     hourly = F.col("parsed.hourly")
     zipped = F.arrays_zip(hourly["time"].alias("hour_key"),

@@ -12,6 +12,9 @@ import pytest
 
 from airshed.session import build_session, checkpoint_root
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
