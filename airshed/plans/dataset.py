@@ -161,3 +161,49 @@ def feature_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = assemble_plain_features(spark, data_dir)
     expanded = plain.select(*[F.col("features")[i].alias(n) for i, n in enumerate(PLAIN_FEATURES)])
     return check_feature_contract(expanded, MODEL_FEATURES)
+
+
+def build_before(spark: SparkSession, data_dir: str, cutoff) -> DataFrame:
+    """The training table over readings received and payloads fetched before ``cutoff``."""
+    from airshed.plans.air import pollutant_means
+    from airshed.sources.readings import clean_readings
+
+    readings = read_table(spark, data_dir, "air_readings").where(F.col("received_at") < cutoff)
+    payloads = read_table(spark, data_dir, "param_payloads").where(F.col("fetched_at") < cutoff)
+    return assemble_dataset(pollutant_means(clean_readings(readings, read_table(spark, data_dir, "stations"))),
+                            param_daily_weather(payloads))
+
+
+def renumber(df: DataFrame) -> DataFrame:
+    return add_row_id(df.drop("id")).select(*DATASET_COLUMNS)
+
+
+def upsert_dataset(spark: SparkSession, store_path: str, update: DataFrame, cutoff=None) -> DataFrame:
+    """Merge ``update`` into the stored training table by (station_id, date) and
+    commit the result as a new version (ids renumbered per station)."""
+    from airshed.sources.store import commit_version, merge_by_key, read_current
+
+    stored = read_current(spark, store_path)
+    merged = update if stored is None else merge_by_key(stored, update.select(*DATASET_COLUMNS),
+                                                        ["station_id", "date"])
+    record = commit_version(renumber(merged), store_path, partition_by=["year"], cutoff=cutoff)
+    return spark.read.parquet(f"{store_path}/v{record['version']}").select(*DATASET_COLUMNS)
+
+
+def arrival_cutoff(spark: SparkSession, data_dir: str, share: float = 0.75):
+    """An instant ``share`` of the way through the readings' arrival period."""
+    row = read_table(spark, data_dir, "air_readings").agg(
+        F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    return row["lo"] + (row["hi"] - row["lo"]) * share
+
+
+def upsert_daily_dataset(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Store the table built from data that arrived before ``cutoff``, then merge the
+    full build into it; returns the merged table."""
+    from airshed.session import scratch_path, use_utc
+
+    use_utc(spark)
+    cutoff = cutoff or arrival_cutoff(spark, data_dir)
+    path = scratch_path(spark, "training-table")
+    upsert_dataset(spark, path, build_before(spark, data_dir, F.lit(cutoff)), cutoff=cutoff)
+    return upsert_dataset(spark, path, training_table(spark, data_dir), cutoff="all")

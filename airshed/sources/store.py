@@ -1,0 +1,61 @@
+"""A versioned table folder with atomic commits.
+
+Each write goes to a new version folder; only after it is complete is a small
+commit record written under ``_commits``.  Readers take the newest committed
+version, so a stop in the middle of a write leaves the previous version
+readable and a rerun simply writes the next version.  Each commit records
+free-form metadata (for example the cutoff of a merge).
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _commits(spark: SparkSession, path: str) -> list[dict]:
+    try:
+        rows = spark.read.text(f"{path}/_commits").collect()
+    except Exception:
+        return []
+    return sorted((json.loads(r[0]) for r in rows), key=lambda c: c["version"])
+
+
+def latest_version(spark: SparkSession, path: str) -> dict | None:
+    commits = _commits(spark, path)
+    return commits[-1] if commits else None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    commit = latest_version(spark, path)
+    if commit is None:
+        return None
+    return spark.read.parquet(f"{path}/v{commit['version']}")
+
+
+def commit_version(df: DataFrame, path: str, partition_by: list[str] | None = None, **meta) -> dict:
+    """Write ``df`` as the next version and commit it; returns the commit record."""
+    spark = df.sparkSession
+    last = latest_version(spark, path)
+    version = 1 if last is None else last["version"] + 1
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/v{version}")
+    record = {"version": version, **{k: str(v) for k, v in meta.items()}}
+    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path}/_commits/{version:08d}")
+    return record
+
+
+def merge_by_key(stored: DataFrame, update: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``update`` replace stored rows with the same key whole or are inserted;
+    stored keys missing from the update stay."""
+    cols = [c for c in update.columns]
+    tagged = (stored.select(*cols, F.lit(1).alias("_src"))
+              .unionByName(update.select(*cols, F.lit(0).alias("_src"))))
+    rest = [c for c in cols if c not in keys]
+    best = tagged.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col("_src")).alias("_r"))
+    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
