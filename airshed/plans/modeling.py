@@ -301,6 +301,10 @@ def mc_dropout_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mc_summary(fc, _forecast_inputs(spark, data_dir, fc))
 
 
+def _qname(target: str, alpha: float) -> str:
+    return f"q_{target}_{int(round(alpha * 1000))}"
+
+
 def forecast_seven_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven days of the eight targets per request with the requested interval method,
     guardrails, current-hour overlay and air-quality class."""
@@ -312,10 +316,10 @@ def forecast_seven_days(spark: SparkSession, data_dir: str) -> DataFrame:
     q_rows = point.where((F.col("engine") == "hybrid") & (F.col("method") == "quantile"))
     for t in PM_TARGETS:
         for a in QUANTILE_ALPHAS:
-            q_rows = fc.quantile[(t, a)].score(q_rows, f"q_{t}_{a}")
+            q_rows = fc.quantile[(t, a)].score(q_rows, _qname(t, a))
     q_cols = {}
     for t in PM_TARGETS:
-        pred, lo, hi = sort_quantiles(*[F.col(f"q_{t}_{a}") for a in QUANTILE_ALPHAS], F.col("date"))
+        pred, lo, hi = sort_quantiles(*[F.col(_qname(t, a)) for a in QUANTILE_ALPHAS], F.col("date"))
         q_cols[t] = F.struct(F.lit(None).cast("double").alias("std"), F.array(lo, hi).alias("confidence_90"),
                              F.lit(None).cast("array<double>").alias("confidence_95"),
                              F.lit("quantile_regression").alias("method"), pred.alias("prediction"))
