@@ -11,7 +11,7 @@ Layout:
     functions/  scalar rules that return Columns (classes, calendar, limits)
     operators/  DataFrame-to-DataFrame building blocks (series, joins, metrics)
     models/     the recurrent encoder, boosted trees, quantile boosting, bundles
-    plans/      end-to-end jobs, one function per published query
+    plans/      end-to-end jobs, one function per query
     streaming/  incremental jobs (daily means as readings land, forecast reuse)
 """
 

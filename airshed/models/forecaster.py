@@ -79,7 +79,7 @@ def fit_forecaster(spark: SparkSession, data_dir: str, preset: str = "quick",
     if key in _FITTED:
         return _FITTED[key]
     trees, plain_settings, q = PRESETS[preset]
-    config = EncoderConfig(epochs=epochs or (50 if preset == "reference" else 4))
+    config = EncoderConfig(epochs=epochs or (50 if preset == "full" else 4))
     split, params, windows, feats = model_table(spark, data_dir, config=config)
     enc = fit_encoder(windows, config)
     embedded = embed(windows.select("station_id", "date", "window"), enc.weights, impute=IMPUTE_SCALED)

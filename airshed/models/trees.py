@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from airshed.session import materialize
 
-# Per-target settings of the chained trees as published: trees, learning rate,
+# Full per-target settings of the chained trees: trees, learning rate,
 # depth, row subsample and minimum rows per leaf.  Other targets share "default".
-REFERENCE_TREES = {
+FULL_TREES = {
     "pm2_5": {"maxIter": 600, "stepSize": 0.03, "maxDepth": 5, "subsamplingRate": 0.8, "minInstancesPerNode": 3},
     "pm10": {"maxIter": 500, "stepSize": 0.04, "maxDepth": 6, "subsamplingRate": 0.85, "minInstancesPerNode": 2},
     "wind_speed": {"maxIter": 350, "stepSize": 0.06, "maxDepth": 4, "subsamplingRate": 0.9, "minInstancesPerNode": 1},
     "default": {"maxIter": 200, "stepSize": 0.05, "maxDepth": 6, "subsamplingRate": 0.9, "minInstancesPerNode": 1},
 }
 # Baseline trees without embeddings: 100 trees of depth 5.
-REFERENCE_PLAIN = {"maxIter": 100, "maxDepth": 5}
+FULL_PLAIN = {"maxIter": 100, "maxDepth": 5}
 # Quantile models: 500 rounds at rate 0.05, depth 6.
-REFERENCE_QUANTILE = {"rounds": 500, "rate": 0.05, "depth": 6}
+FULL_QUANTILE = {"rounds": 500, "rate": 0.05, "depth": 6}
 
 # A light preset for quick runs and tests: same model family, fewer and shallower trees.
 QUICK_TREES = {"default": {"maxIter": 12, "stepSize": 0.2, "maxDepth": 4, "subsamplingRate": 0.9,
@@ -31,7 +31,7 @@ QUICK_PLAIN = {"maxIter": 12, "stepSize": 0.2, "maxDepth": 4}
 QUICK_QUANTILE = {"rounds": 4, "rate": 1.0, "depth": 3}
 
 PRESETS = {
-    "reference": (REFERENCE_TREES, REFERENCE_PLAIN, REFERENCE_QUANTILE),
+    "full": (FULL_TREES, FULL_PLAIN, FULL_QUANTILE),
     "quick": (QUICK_TREES, QUICK_PLAIN, QUICK_QUANTILE),
 }
 

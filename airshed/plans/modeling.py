@@ -1,8 +1,8 @@
 """Model jobs: fitting, scoring, held-out accuracy, intervals and bundles.
 
 All of them share one fitted forecaster per data folder (see
-``models.forecaster``); the ``preset`` argument picks the published tree
-settings ("reference") or a light preset of the same models ("quick").
+``models.forecaster``); ``PRESET`` picks the full tree settings ("full") or a
+light preset of the same models ("quick").
 """
 
 from __future__ import annotations
