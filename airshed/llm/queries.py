@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import quality
@@ -15,6 +15,7 @@ from airshed.llm.repeats import remove_repeats
 from airshed.llm.simhash import simhash_groups
 from airshed.llm.templates import drop_recurring_lines
 from airshed.llm.token_counts import token_count
+from airshed.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,22 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of the labelled documents, one in three of which is held out."""
+    learnt = _held_out() == F.lit(False)
+    labels = _table(spark, data_dir, "labels").where(learnt).select("doc_id", "toxic")
+    return fit_toxicity(_table(spark, data_dir, "documents").where(learnt).join(labels, "doc_id"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; 0.7 and above counts as toxic."""
+    model = toxicity_model(spark, data_dir)
+    scored = _table(spark, data_dir, "documents").select(
+        "doc_id", _held_out().alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
