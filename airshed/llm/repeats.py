@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.text import stored
 
 LENGTH = 200
-QGRAM = 25
+QGRAM = 32
+# Single strings are told apart in blocks of this many neighbouring ones first.
+BLOCK = 16
 # Longer texts are read in stretches of this many bytes, which overlap.
 STRETCH = 1 << 22
 _PLACE = np.uint64((1 << 23) - 1)
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-_RUNS = "bucket long, whole long, doc_id long, first long, last long"
+_RUNS = "core long, whole long, doc_id long, first long, last long"
+_NAMES = [c.split()[0] for c in _RUNS.split(", ")]
 
 
 def _refine(bucket: np.ndarray, later: np.ndarray, offset: int) -> np.ndarray:
     """Bucket identifiers of longer strings: each one's own and that of ``offset`` bytes later."""
-    n = min(len(bucket), len(later) - offset)
-    if n <= 0:
-        return np.empty(0, np.uint64)
+    n = max(0, min(len(bucket), len(later) - offset))
     out = bucket[:n] * np.uint64(0x9E3779B97F4A7C15)
     out ^= out >> np.uint64(29)
     out += later[offset:offset + n]
@@ -33,25 +36,34 @@ def _refine(bucket: np.ndarray, later: np.ndarray, offset: int) -> np.ndarray:
     return out
 
 
-def _buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of the q-gram and of the full-length string at each place.
+class Buckets:
+    """Bucket identifiers of the strings of any length that start at each byte.
 
     Equal strings have equal identifiers wherever they stand, so a refinement
-    in one text holds for all, and each level reuses the one before: 25 bytes
-    become 50, 100 and 200.
+    in one text holds for all.  Each level pairs the identifiers of the one
+    before with those of a later offset, and the levels are reused for every
+    length asked for.
     """
-    one = _BYTES[data]
-    two = _refine(one, one, 1)
-    four = _refine(two, two, 2)
-    eight = _refine(four, four, 4)
-    sixteen = _refine(eight, eight, 8)
-    start = _refine(_refine(sixteen, eight, 16), one, 24)
-    longer = start
-    size = QGRAM
-    while size < LENGTH:
-        longer = _refine(longer, longer, size)
-        size *= 2
-    return start, longer
+
+    def __init__(self, data: np.ndarray):
+        self.levels = [_BYTES[data]]
+        size = 1
+        while 2 * size <= LENGTH:
+            self.levels.append(_refine(self.levels[-1], self.levels[-1], size))
+            size *= 2
+
+    def of(self, length: int) -> np.ndarray:
+        out, done = None, 0
+        for power in reversed(range(len(self.levels))):
+            if length >> power & 1:
+                out = self.levels[power] if out is None else _refine(out, self.levels[power], done)
+                done += 1 << power
+        return out
+
+
+def _whole(full: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Identifiers of the text from the first full-length string to the end of the last."""
+    return _refine(_refine(full[first], full[last], 0), (last - first).astype(np.uint64), 0)
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,83 +75,136 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:])
 
 
-def _stretches(data: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    for begin in range(0, max(1, len(data) - LENGTH + 1), STRETCH):
-        yield begin, np.frombuffer(data, np.uint8)[begin:begin + STRETCH + LENGTH - 1]
+def _anchors(buckets: Buckets) -> tuple[np.ndarray, np.ndarray]:
+    """Q-gram identifiers, and for each full-length string the place of its smallest one."""
+    start = buckets.of(QGRAM)
+    marked = (start & ~_PLACE) | np.arange(len(start), dtype=np.uint64)
+    return start, (_least(marked, LENGTH - QGRAM + 1) & _PLACE).astype(np.int64)
+
+
+def _rows(core: np.ndarray, whole: np.ndarray, doc_id: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return np.column_stack([core.view(np.int64), whole.view(np.int64), np.full(len(first), doc_id), first, last])
+
+
+def _frame(found: list[np.ndarray], names: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(np.concatenate([*found, np.empty((0, len(names)), np.int64)]), columns=names)
+
+
+def _pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compress the texts, which are moved twice."""
+    for frame in frames:
+        squeeze = zstandard.ZstdCompressor(level=3).compress
+        yield pd.DataFrame({"doc_id": frame["doc_id"], "data": [squeeze(x) for x in frame["data"]]})
+
+
+def _unpack(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
 
 
 def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [c.split()[0] for c in _RUNS.split(", ")]
+    """Neighbouring full-length strings that share their smallest q-gram, as one row."""
     for frame in frames:
         found = []
         for doc_id, text in zip(frame["doc_id"], frame["data"]):
-            if text is None or len(text) < LENGTH:
-                continue
-            for begin, data in _stretches(text):
-                start, full = _buckets(data)
-                marked = (start & ~_PLACE) | np.arange(len(start), dtype=np.uint64)
-                anchor = (_least(marked, LENGTH - QGRAM + 1) & _PLACE).astype(np.int64)
+            for begin in range(0, len(text) - LENGTH + 1, STRETCH):
+                buckets = Buckets(np.frombuffer(text, np.uint8)[begin:begin + STRETCH + LENGTH - 1])
+                start, anchor = _anchors(buckets)
                 first = np.flatnonzero(np.diff(anchor, prepend=-1))
                 last = np.append(first[1:], len(anchor)) - 1
-                whole = _refine(_refine(full[first], full[last], 0), (last - first).astype(np.uint64), 0)
-                found.append(np.column_stack([
-                    start[anchor[first]].view(np.int64), whole.view(np.int64),
-                    np.full(len(first), doc_id), first + begin, last + begin]))
-        yield pd.DataFrame(np.concatenate([*found, np.empty((0, 5), np.int64)]), columns=names)
+                found.append(_rows(start[anchor[first]], _whole(buckets.of(LENGTH), first, last),
+                                   doc_id, first + begin, last + begin))
+        yield _frame(found, _NAMES)
 
 
-def _strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The identifier of every full-length string that starts in the given runs."""
+def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The text of every given run."""
     for frame in frames:
-        found = []
-        for doc_id, text, runs in zip(frame["doc_id"], frame["data"], frame["runs"]):
-            runs = np.array([(r["first"], r["last"], r["alone"]) for r in runs], dtype=np.int64)
-            for begin, data in _stretches(text):
-                full = _buckets(data)[1].view(np.int64)
-                for first, last, alone in runs[(runs[:, 0] >= begin) & (runs[:, 0] < begin + STRETCH)]:
-                    places = np.arange(first, last + 1)
-                    found.append(np.column_stack([
-                        full[places - begin], np.full(len(places), doc_id), places, np.full(len(places), alone)]))
-        yield pd.DataFrame(np.concatenate([*found, np.empty((0, 4), np.int64)]),
-                           columns=["string", "doc_id", "first", "alone"])
-
-
-def repeated_strings(texts: DataFrame) -> DataFrame:
-    """Places where a string of ``LENGTH`` bytes starts that also starts elsewhere.
+        rows = []
+        for doc_id, data, runs in zip(frame["doc_id"], frame["data"], frame["runs"]):
+            text = _unpack(data)
+            rows += [(doc_id, r["first"], text[r["first"]:r["last"] + LENGTH]) for r in runs]
+        yield pd.DataFrame(rows, columns=["doc_id", "run", "data"])
 
-    ``texts`` has ``doc_id`` and ``data`` (bytes).  Returns ``doc_id``,
-    ``first`` and ``last``: every start from first to last is such a place.
 
-    Suffixes are sorted only as far as it matters.  Of the q-grams in each
-    full-length string the one with the smallest bucket identifier stands for
-    it, so equal strings meet in one bucket, and neighbouring strings share a
-    row.  Rows alone in their bucket are settled.  Rows that agree on the whole
-    text of their run repeat throughout.  Only the first row of each kind left
-    in a mixed bucket is refined to single strings.
+def _parts(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Runs cut into blocks of ``size`` strings, counted from the smallest q-gram.
+
+    A block's core is what all its strings have in common, so equal strings of
+    two runs lie in blocks with equal cores.  Only strings in the stretches that
+    are still ``open`` are looked at.
+    """
+    for frame in frames:
+        found = []
+        for doc_id, run, data, stretches in zip(frame["doc_id"], frame["run"], frame["data"], frame["open"]):
+            buckets = Buckets(np.frombuffer(data, np.uint8))
+            anchor = int(_anchors(buckets)[1][0])
+            full = buckets.of(LENGTH)
+            block = (anchor - np.arange(len(full))) // size
+            first = np.flatnonzero(np.diff(block, prepend=block[0] + 1))
+            last = np.append(first[1:], len(full)) - 1
+            core = buckets.of(LENGTH - size + 1)[anchor - block[first] * size]
+            # The same core at another distance from the q-gram is another string.
+            core = _refine(core, block[first].astype(np.uint64), 0)
+            change = np.zeros(len(full) + 1, np.int64)
+            for r in stretches:
+                change[r["first"] - run] += 1
+                change[r["last"] - run + 1] -= 1
+            rows = _rows(core, _whole(full, first, last), doc_id, first + run, last + run)
+            found.append(np.column_stack([rows, np.full(len(rows), run)])[np.cumsum(change)[first] > 0])
+        yield _frame(found, [*_NAMES, "run"])
+
+
+def _judge(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that repeat throughout and those to refine.
+
+    A row whose core is unique holds no repeated string and goes.  One whose
+    whole text occurs again repeats throughout.  Where a core has several whole
+    texts, the first row of each has to be refined.
     """
-    runs = stored(texts.mapInPandas(_runs, _RUNS), "runs")
-    shared = runs.groupBy("bucket").agg(
+    shared = runs.groupBy("core").agg(
         F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where("n > 1").drop("n")
-    live = stored(runs.join(shared, "bucket"), "live-runs")
+    live = stored(runs.join(shared, "core").drop("core"), "live-runs")
+    place = [c for c in live.columns if c not in ("whole", "mixed")]
     kinds = stored(live.groupBy("whole").agg(
-        F.count("*").alias("n"), F.first("mixed").alias("mixed"),
-        F.min(F.struct("doc_id", "first", "last")).alias("r")), "kinds")
+        F.count("*").alias("n"), F.max("mixed").alias("mixed"),
+        F.min(F.struct(*place)).alias("r")).where("n > 1 or mixed"), "kinds")
     throughout = live.join(kinds.where("n > 1").select("whole"), "whole").select("doc_id", "first", "last")
+    return throughout, kinds.where("mixed").select("r.*")
 
-    unsure = kinds.where("mixed").select("r.*", (F.col("n") == 1).cast("int").alias("alone"))
-    by_text = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "alone")).alias("runs"))
-    strings = stored(texts.join(by_text, "doc_id").select("doc_id", "data", "runs").mapInPandas(
-        _strings, "string long, doc_id long, first long, alone long"), "strings")
-    twice = strings.groupBy("string").count().where("count > 1").select("string")
-    single = strings.where("alone = 1").join(twice, "string").select(
-        "doc_id", "first", F.col("first").alias("last"))
-    return throughout.unionByName(single)
+
+def repeated_strings(texts: DataFrame, packed: DataFrame) -> DataFrame:
+    """Places where a string of ``LENGTH`` bytes starts that also starts elsewhere.
+
+    ``texts`` has ``doc_id`` and ``data`` (bytes), ``packed`` the same compressed.
+    Returns ``doc_id``, ``first`` and ``last``: every start from first to last is
+    such a place.
+
+    Suffixes are sorted only as far as it matters.  Of the q-grams in each
+    full-length string the one with the smallest bucket identifier stands for
+    it, so equal strings meet in one bucket and neighbouring strings share a
+    row.  What a bucket leaves open is refined by longer strings: blocks of
+    neighbouring ones, then single ones.
+    """
+    long = texts.where(F.length("data") >= LENGTH)
+    found, unsure = _judge(stored(long.mapInPandas(_runs, _RUNS), "runs"))
+    by_text = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    slices = stored(packed.join(by_text, "doc_id").select("doc_id", "data", "runs").mapInPandas(
+        _slices, "doc_id long, run long, data binary"), "slices")
+    unsure = unsure.withColumn("run", F.col("first"))
+    for size in (BLOCK, 1):
+        still = unsure.groupBy("doc_id", "run").agg(F.collect_list(F.struct("first", "last")).alias("open"))
+        parts = slices.join(still, ["doc_id", "run"]).select("doc_id", "run", "data", "open").mapInPandas(
+            partial(_parts, size=size), f"{_RUNS}, run long")
+        more, unsure = _judge(stored(parts, "parts"))
+        found = found.unionByName(more)
+    return found
 
 
 def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for doc_id, data, starts in zip(frame["doc_id"], frame["data"], frame["starts"]):
+            data = _unpack(data)
             change = np.zeros(len(data) + 1, np.int64)
             for s in starts:
                 change[s["first"]] += 1
@@ -161,7 +226,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     text counts as an empty one.  Ids name texts, so they must not repeat.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    starts = repeated_strings(texts).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
-    joined = texts.join(starts, "doc_id", "left").withColumn(
+    packed = texts.mapInPandas(_pack, "doc_id long, data binary")
+    starts = repeated_strings(texts, packed).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    joined = packed.join(starts, "doc_id", "left").withColumn(
         "starts", F.coalesce("starts", F.array().cast("array<struct<first:long,last:long>>")))
     return joined.mapInPandas(_cut, "doc_id long, kept binary, spans array<struct<start:long,end:long>>")
