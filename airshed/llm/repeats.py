@@ -86,10 +86,6 @@ def _rows(core: np.ndarray, whole: np.ndarray, doc_id: int, first: np.ndarray, l
     return np.column_stack([core.view(np.int64), whole.view(np.int64), np.full(len(first), doc_id), first, last])
 
 
-def _frame(found: list[np.ndarray], names: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(np.concatenate([*found, np.empty((0, len(names)), np.int64)]), columns=names)
-
-
 def _pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compress the texts, which are moved twice."""
     for frame in frames:
@@ -113,7 +109,7 @@ def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 last = np.append(first[1:], len(anchor)) - 1
                 found.append(_rows(start[anchor[first]], _whole(buckets.of(LENGTH), first, last),
                                    doc_id, first + begin, last + begin))
-        yield _frame(found, _NAMES)
+        yield pd.DataFrame(np.concatenate([*found, np.empty((0, len(_NAMES)), np.int64)]), columns=_NAMES)
 
 
 def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,24 +130,34 @@ def _parts(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     are still ``open`` are looked at.
     """
     for frame in frames:
-        found = []
-        for doc_id, run, data, stretches in zip(frame["doc_id"], frame["run"], frame["data"], frame["open"]):
-            buckets = Buckets(np.frombuffer(data, np.uint8))
-            anchor = int(_anchors(buckets)[1][0])
-            full = buckets.of(LENGTH)
-            block = (anchor - np.arange(len(full))) // size
-            first = np.flatnonzero(np.diff(block, prepend=block[0] + 1))
-            last = np.append(first[1:], len(full)) - 1
-            core = buckets.of(LENGTH - size + 1)[anchor - block[first] * size]
-            # The same core at another distance from the q-gram is another string.
-            core = _refine(core, block[first].astype(np.uint64), 0)
-            change = np.zeros(len(full) + 1, np.int64)
-            for r in stretches:
-                change[r["first"] - run] += 1
-                change[r["last"] - run + 1] -= 1
-            rows = _rows(core, _whole(full, first, last), doc_id, first + run, last + run)
-            found.append(np.column_stack([rows, np.full(len(rows), run)])[np.cumsum(change)[first] > 0])
-        yield _frame(found, [*_NAMES, "run"])
+        if frame.empty:
+            continue
+        # All runs of a batch are read as one text; strings over a seam are not looked up.
+        buckets = Buckets(np.frombuffer(b"".join(frame["data"]), np.uint8))
+        sizes = frame["data"].map(len).to_numpy()
+        begin = np.cumsum(sizes) - sizes
+        count = sizes - (LENGTH - 1)
+        owner = np.repeat(np.arange(len(frame)), count)
+        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = begin[owner] + place
+        anchor = _anchors(buckets)[1][begin]
+        block = (anchor[owner] - at) // size
+        first = np.flatnonzero((np.diff(block, prepend=0) != 0) | (place == 0))
+        last = np.append(first[1:], len(at)) - 1
+        whole = _whole(buckets.of(LENGTH), at[first], at[last])
+        core = buckets.of(LENGTH - size + 1)[anchor[owner[first]] - block[first] * size]
+        # The same core at another distance from the q-gram is another string.
+        core = _refine(core, block[first].astype(np.uint64), 0)
+
+        run = frame["run"].to_numpy()
+        opened = [(i, r["first"], r["last"]) for i, rs in enumerate(frame["open"]) for r in rs]
+        slot, low, high = np.array(opened, np.int64).T
+        base = (np.cumsum(count) - count)[slot] - run[slot]
+        change = np.bincount(base + low, minlength=len(at) + 1) - np.bincount(base + high + 1, minlength=len(at) + 1)
+        keep = np.cumsum(change)[first] > 0
+        yield pd.DataFrame({
+            "core": core.view(np.int64), "whole": whole.view(np.int64), "doc_id": frame["doc_id"].to_numpy()[owner[first]],
+            "first": (run[owner] + place)[first], "last": (run[owner] + place)[last], "run": run[owner[first]]})[keep]
 
 
 def _judge(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
