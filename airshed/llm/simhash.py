@@ -81,7 +81,8 @@ def close_fingerprints(fingerprints: DataFrame, distance: int, blocks: int = 5)
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     on = ((filed.segment == sought.segment) & (filed.value == sought.value)
           & (F.col("a") < F.col("b")) & (apart <= distance))
-    return filed.join(sought, on).select("a", "b").distinct()
+    # The lookups outgrow the table they come from, so its size must not decide on a broadcast.
+    return filed.hint("merge").join(sought.hint("merge"), on).select("a", "b").distinct()
 
 
 def simhash_groups(documents: DataFrame, shingle: int = 4, distance: int = 4, blocks: int = 5) -> DataFrame:
