@@ -10,49 +10,61 @@ from airshed.llm.text import stored, words
 DEPTH = 3
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line with a word: its place, tokens and leaf of the parse tree.
+def _tokens(line: Column) -> Column:
+    """The words of a line; those with a digit are variable from the start."""
+    masked = F.regexp_replace(line, r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*", "<*>")
+    return words(F.when(line.rlike("[0-9]"), masked).otherwise(line))
 
-    Tokens with a digit are variable from the start.  The leaf is found by the
+
+def parsed_lines(documents: DataFrame) -> DataFrame:
+    """Place, shape and leaf of every line with a word.
+
+    ``shape`` is a hash of the tokens.  The leaf of the parse tree is found by the
     number of tokens, then by the first ``DEPTH`` of them.
     """
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    tokens = words(F.regexp_replace("line", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "<*>"))
-    parsed = lines.select("doc_id", "place", tokens.alias("tokens")).where(F.size("tokens") > 0)
-    return parsed.select(
-        "doc_id", "place", "tokens", F.xxhash64("tokens").alias("shape"),
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"))
+    parsed = lines.select("doc_id", "place", _tokens(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
+    return parsed.select("doc_id", "place", F.xxhash64("tokens").alias("shape"),
+                         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"))
 
 
-def line_templates(documents: DataFrame, min_documents: int, min_constant: int) -> DataFrame:
+def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, min_constant: int) -> DataFrame:
     """Templates that lines of several documents share.
 
-    Returns ``shape`` (a line's hash) and ``template``, for the lines whose template
-    recurs in ``min_documents`` documents or more.  Within a leaf, a token is
-    constant when at least ``min_documents`` lines have it in that place; the
-    others are the template's variable fields.  A template with variable
-    fields needs at least ``min_constant`` constant tokens, and twice as many of
-    them as variable ones; else each of its lines stands for itself.
+    ``lines`` are the parsed lines of ``documents``.  Returns ``shape`` and
+    ``template``, for the lines whose template recurs in ``min_documents`` documents or
+    more.  Within a leaf, a token is constant when lines of at least
+    ``min_documents`` documents have it in that place; the others are the template's
+    variable fields.  A template with variable fields needs at least
+    ``min_constant`` constant tokens, and twice as many of them as variable ones;
+    else each of its lines stands for itself.
     """
-    lines = _lines(documents)
-    leaves = lines.groupBy("leaf").agg(
-        F.count("*").alias("n"), (F.min("shape") < F.max("shape")).alias("varied")).where(F.col("n") >= min_documents)
-    live = lines.join(leaves.select("leaf", "varied"), "leaf")
-    shapes = stored(live.groupBy("leaf", "shape").agg(
-        F.count_distinct("doc_id").alias("n"), F.first("tokens").alias("tokens"), F.first("varied").alias("varied")),
-        "shapes")
-
-    fields = (shapes.where(F.col("varied") & (F.size("tokens") > min_constant))
-              .select("leaf", "shape", "n", F.posexplode("tokens").alias("at", "token"))
+    per_document = lines.groupBy("leaf", "shape", "doc_id").agg(F.min("place").alias("place"))
+    shapes = stored(per_document.groupBy("leaf", "shape").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("at")), "shapes")
+    leaves = shapes.groupBy("leaf").agg(F.sum("n").alias("lines"), F.count("*").alias("kinds"))
+    live = shapes.join(leaves.where(F.col("lines") >= min_documents), "leaf")
+
+    # Only leaves with several kinds of line need their tokens, read from each kind's first document.
+    wanted = live.where("kinds > 1").groupBy("at.doc_id").agg(
+        F.collect_list(F.struct("at.place", "leaf", "shape", "n")).alias("kinds"))
+    read = documents.select("doc_id", "text").join(wanted, "doc_id").select(
+        F.split("text", "\n").alias("lines"), F.explode("kinds").alias("k"))
+    varied = stored(read.select("k.leaf", "k.shape", "k.n", _tokens(F.get("lines", F.col("k.place"))).alias("tokens"))
+                    .dropDuplicates(["leaf", "shape"]).where(F.size("tokens") > min_constant), "varied")
+
+    fields = (varied.select("leaf", "shape", "n", F.size("tokens").alias("size"),
+                            F.posexplode("tokens").alias("at", "token"))
               .withColumn("token", F.xxhash64("token")))
     common = fields.groupBy("leaf", "at", "token").agg(F.sum("n").alias("seen")).where(
         F.col("seen") >= min_documents).drop("seen")
-    constant = (fields.join(common, ["leaf", "at", "token"]).groupBy("leaf", "shape")
+    constant = (fields.join(common, ["leaf", "at", "token"]).groupBy("leaf", "shape", "size")
                 .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("constant")))
-    size, fixed = F.size("tokens"), F.size("constant")
-    general = (fixed < size) & (fixed >= min_constant) & (fixed >= 2 * (size - fixed))
-    named = shapes.join(constant, ["leaf", "shape"], "left").select(
-        "shape", "n", F.when(general, F.xxhash64("leaf", "constant")).otherwise(F.col("shape")).alias("template"))
+    size, fixed = F.col("size"), F.size("constant")
+    general = constant.where((fixed < size) & (fixed >= min_constant) & (fixed >= 2 * (size - fixed))).select(
+        "leaf", "shape", F.xxhash64("leaf", "constant").alias("general"))
+    named = live.join(general, ["leaf", "shape"], "left").select(
+        "shape", "n", F.coalesce("general", "shape").alias("template"))
     recurring = named.groupBy("template").agg(F.sum("n").alias("seen")).where(F.col("seen") >= min_documents)
     return named.join(recurring, "template").select("shape", "template")
 
@@ -66,8 +78,8 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_const
     empty text; null texts stay null, and blank lines are never dropped.
     Repeated rows of one document are changed alike.
     """
-    lines = _lines(documents).select("doc_id", "place", "shape")
-    found = stored(lines.join(line_templates(documents, min_documents, min_constant), "shape")
+    lines = stored(parsed_lines(documents), "lines")
+    found = stored(lines.join(line_templates(documents, lines, min_documents, min_constant), "shape")
                    .select("doc_id", "place", "template"), "recurring")
     first = found.groupBy("template").agg(F.min(F.struct("doc_id", "place")).alias("keep"))
     dropped = (found.join(first, "template").where(F.struct("doc_id", "place") != F.col("keep"))
@@ -82,5 +94,4 @@ def _without(text: Column, gone: Column) -> Column:
     """The text without the lines at the given places."""
     lines = F.split(text, "\n")
     places = F.sort_array(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
-    # One marked string per place keeps the lookup of a line constant in time.
     return F.when(gone.isNull(), text).otherwise(F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n"))
