@@ -9,11 +9,11 @@ from airshed.llm.text import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every linked node with the smallest node it can reach.
+    """Label linked nodes with the smallest node they can reach.
 
     ``links`` has the columns ``a`` and ``b`` (64-bit ids, any direction,
     repeats and self-links allowed).  Returns ``node`` and ``component`` for
-    every node that a link to another node touches.
+    every linked node but the smallest of each component, which stands for itself.
 
     Alternates two contractions that keep the components intact: every node
     hands its larger neighbours to its smallest one, then its smaller ones.
