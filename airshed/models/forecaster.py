@@ -107,11 +107,11 @@ def fit_forecaster(spark: SparkSession, data_dir: str, preset: str = "quick",
 
 
 def score_chained(fc: Forecaster, rows: DataFrame, raw: bool = False, prefix: str = "pred_",
-                  models: dict | None = None) -> DataFrame:
+                  models: dict | None = None, offset: bool = True) -> DataFrame:
     """Predict every target that has a model.
 
     PM returns to real units; unless ``raw``, the winter offset is added to PM
-    and every non-negative target is clamped at 0 (temperatures never).
+    (if ``offset``) and every non-negative target is clamped at 0 (temperatures never).
     """
     models = fc.chained if models is None else models
     out = rows
@@ -119,7 +119,7 @@ def score_chained(fc: Forecaster, rows: DataFrame, raw: bool = False, prefix: st
         out = predict(model, out, f"_{prefix}{t}")
         value = F.expm1(F.col(f"_{prefix}{t}")) if t in PM_TARGETS else F.col(f"_{prefix}{t}")
         if not raw:
-            if t in PM_TARGETS:
+            if offset and t in PM_TARGETS:
                 value = value + seasonal_bias(F.col("date"))
             if t in NON_NEGATIVE_TARGETS:
                 value = non_negative(value)

@@ -22,17 +22,16 @@ def regression_metrics(long: DataFrame, by: Sequence[str] = ("target",), truth:
                        prediction: str = "prediction") -> DataFrame:
     """n, MSE, RMSE, MAE and R² per group over rows where both sides are known.
 
-    R² is 1 - SSE / (n * population variance of the truth); NULL when that
-    variance is 0.  All parts are algebraic aggregates (combined map-side).
+    A group without such a row has n = 0 and NULL measures.  R² is
+    1 - SSE / (n * population variance of the truth); NULL when that variance is 0.  All parts are algebraic aggregates (combined map-side).
     """
-    rows = long.where(F.col(truth).isNotNull() & F.col(prediction).isNotNull())
     err = F.col(prediction) - F.col(truth)
-    agg = rows.groupBy(*by).agg(
-        F.count("*").alias("n"),
+    agg = long.groupBy(*by).agg(
+        F.count(err).alias("n"),
         F.avg(err * err).alias("mse"),
         F.avg(F.abs(err)).alias("mae"),
         F.sum(err * err).alias("_sse"),
-        F.var_pop(F.col(truth)).alias("_var"))
+        F.var_pop(F.when(err.isNotNull(), F.col(truth))).alias("_var"))
     denom = F.col("n") * F.col("_var")
     r2 = F.when(denom > 0, F.lit(1.0) - F.col("_sse") / denom)
     return agg.select(*by, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", r2.alias("r2"))

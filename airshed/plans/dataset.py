@@ -139,7 +139,7 @@ def check_feature_contract(df: DataFrame, expected: list[str]) -> DataFrame:
     bad = []
     for c in found:
         test = F.col(c).isNull() | F.isnan(F.col(c)) if c in numeric else F.col(c).isNull()
-        bad.append(F.sum(F.when(test, 1).otherwise(0)).cast("long").alias(c))
+        bad.append(F.count_if(test).alias(c))
     counts = df.agg(*bad)
     stacked = counts.select(F.stack(F.lit(len(found)), *[x for c in found for x in (F.lit(c), F.col(f"`{c}`"))])
                             .alias("feature", "n_bad"))

@@ -256,7 +256,7 @@ def _forecast_inputs(spark: SparkSession, data_dir: str, fc: Forecaster) -> Data
     return cut.withColumn("scaled_window", scaled_window)
 
 
-def _hybrid_or_plain(fc: Forecaster, inputs: DataFrame) -> DataFrame:
+def _hybrid_or_plain(fc: Forecaster, inputs: DataFrame, offset: bool = True) -> DataFrame:
     """Score each window with the hybrid chain when it has an embedding, else with the baseline."""
     base = inputs.drop("window").withColumnRenamed("scaled_window", "window")
     if fc.encoder is not None:
@@ -268,15 +268,15 @@ def _hybrid_or_plain(fc: Forecaster, inputs: DataFrame) -> DataFrame:
     hybrid = rows.where(F.col("embedding").isNotNull()).withColumn(
         "features", F.concat(F.transform("embedding", lambda v: v.cast("double")), F.col("features")))
     plain = rows.where(F.col("embedding").isNull())
-    a = score_chained(fc, hybrid).withColumn("engine", F.lit("hybrid"))
-    b = score_chained(fc, plain, models=fc.plain).withColumn("engine", F.lit("plain"))
+    a = score_chained(fc, hybrid, offset=offset).withColumn("engine", F.lit("hybrid"))
+    b = score_chained(fc, plain, models=fc.plain, offset=offset).withColumn("engine", F.lit("plain"))
     return a.unionByName(b, allowMissingColumns=True)
 
 
 def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every forecast window, falling back to baseline trees without an embedding."""
     fc, _ = _fit(spark, data_dir)
-    scored = _hybrid_or_plain(fc, _forecast_inputs(spark, data_dir, fc))
+    scored = _hybrid_or_plain(fc, _forecast_inputs(spark, data_dir, fc), offset=False)
     return scored.select("request_id", "date", "engine", *[F.col(f"pred_{t}").alias(t) for t in TARGETS])
 
 
@@ -325,6 +325,8 @@ def forecast_seven_days(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.lit("quantile_regression").alias("method"), pred.alias("prediction"))
     q_rows = q_rows.select("request_id", "date", *[q_cols[t].alias(f"_q_{t}") for t in PM_TARGETS])
     mc = _mc_summary(fc, inputs.where(F.col("method") == "mc_dropout"))
+    mc = mc.withColumns({c: F.col(c) + seasonal_bias(F.col("date"))
+                         for c in ("prediction", "lo90", "hi90", "lo95", "hi95")})
     mc_cols = mc.groupBy("request_id", "date").pivot("target", PM_TARGETS).agg(F.first(F.struct(
         round_half_up(F.col("std")).alias("std"),
         F.array(round_half_up(F.col("lo90")), round_half_up(F.col("hi90"))).alias("confidence_90"),

@@ -48,7 +48,7 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (as in local tests) is ``fallback`` used and recorded in the session.
+    (as in local tests) does the session take ``fallback``.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
@@ -58,7 +58,6 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; pass a shared folder as fallback")
         value = fallback
-        spark.conf.set(CHECKPOINT_KEY, value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")

@@ -58,7 +58,8 @@ def param_daily_rows(payloads: DataFrame) -> DataFrame:
     """
     usable = parse_param_bodies(payloads).where(F.col("reason").isNull())
     params = F.col("parsed.properties.parameter")
-    keys = F.array_distinct(F.flatten(F.transform(F.map_values(params), lambda m: F.map_keys(m))))
+    keys = F.array_distinct(F.flatten(F.transform(
+        F.filter(F.map_values(params), lambda m: m.isNotNull()), lambda m: F.map_keys(m))))
     exploded = usable.select("payload_id", "station_id", "fetched_at",
                              params.alias("params"), F.explode(keys).alias("day_key"))
     p = F.col("params")
@@ -111,6 +112,11 @@ def local_fetch_time(fetched_at: Column, offset_seconds: Column) -> Column:
                           fetched_at.cast("timestamp_ntz"))
 
 
+def _or_empty(values: Column) -> Column:
+    """An absent array as an empty one, so that its values are null and the others stay."""
+    return F.coalesce(values, F.array().cast("array<double>"))
+
+
 def array_daily_rows(payloads: DataFrame) -> DataFrame:
     """One row per (payload_id, date) of every daily block, archive and forecast alike.
 
@@ -119,7 +125,7 @@ def array_daily_rows(payloads: DataFrame) -> DataFrame:
     parsed = parse_array_bodies(payloads).where(F.col("reason").isNull())
     daily = F.col("parsed.daily")
     zipped = F.arrays_zip(daily["time"].alias("time"),
-                          *[daily[src].alias(canonical) for canonical, src in DAILY_ARRAYS.items()])
+                          *[_or_empty(daily[src]).alias(canonical) for canonical, src in DAILY_ARRAYS.items()])
     rows = parsed.select(
         "payload_id", "station_id", "kind", "fetched_at",
         local_fetch_time(F.col("fetched_at"), F.col("parsed.utc_offset_seconds")).alias("fetch_local"),
@@ -143,7 +149,7 @@ def array_hourly_rows(payloads: DataFrame) -> DataFrame:
               .where(F.col(f"parsed.{CORRUPT}").isNull() & F.col("parsed.hourly").isNotNull()))
     hourly = F.col("parsed.hourly")
     zipped = F.arrays_zip(hourly["time"].alias("hour_key"),
-                          *[hourly[name].alias(name) for name in HOURLY_ARRAYS])
+                          *[_or_empty(hourly[name]).alias(name) for name in HOURLY_ARRAYS])
     rows = parsed.select("payload_id", "station_id", "fetched_at", F.inline(zipped))
     return rows.select(
         "payload_id",

@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def _commits(spark: SparkSession, path: str) -> list[dict]:
     try:
-        rows = spark.read.text(f"{path}/_commits").collect()
-    except Exception:
+        rows = spark.read.text(f"{path}/_commits").select("value").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((json.loads(r[0]) for r in rows), key=lambda c: c["version"])
 
@@ -46,7 +49,7 @@ def commit_version(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(f"{path}/v{version}")
     record = {"version": version, **{k: str(v) for k, v in meta.items()}}
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/_commits/{version:08d}")
+        f"{path}/_commits/version={version}")
     return record
 
 
