@@ -117,9 +117,9 @@ def fit_encoder(windows: DataFrame, config: EncoderConfig | None = None) -> Enco
     history = []
     for epoch in range(1, config.epochs + 1):
         bc = spark.sparkContext.broadcast(weights)
-        parts = fit_rows.mapInPandas(
+        parts = materialize(fit_rows.mapInPandas(
             _train_partitions(bc, config.seed + epoch * 7919, config.batch, config.learning_rate),
-            "w array<double>, loss double, n long")
+            "w array<double>, loss double, n long"))
         mixed = (parts.select(F.posexplode("w").alias("i", "v"), "n")
                  .groupBy("i").agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v")))
         totals = parts.agg(F.sum("loss").alias("loss"), F.sum("n").alias("n")).first()

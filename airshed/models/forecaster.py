@@ -2,8 +2,8 @@
 
 ``fit_forecaster`` runs the whole training chain as Spark jobs over one
 training table and keeps only parameters and MLlib models on the driver.
-Fitted forecasters are memoized per data folder and preset, so several jobs
-in one session share one fit.  ``save_bundle``/``load_bundle`` store one as a
+Fitted forecasters are memoized per data folder, state of its files and preset, so
+several jobs in one session share one fit until new data lands.  ``save_bundle``/``load_bundle`` store one as a
 versioned folder: MLlib model directories, Parquet tables for the encoder
 weights, scalers and widths, and a JSON manifest with the feature names.
 """
@@ -27,6 +27,7 @@ from airshed.plans.dataset import feature_rows, fit_scalers, split_table, traini
 from airshed.schemas import (MODEL_FEATURES, NON_NEGATIVE_TARGETS, PLAIN_FEATURES, PM_TARGETS, TARGETS,
                              WEATHER, WEATHER_TARGETS)
 from airshed.session import materialize
+from airshed.sources.tables import read_table
 
 QUANTILE_ALPHAS = [0.05, 0.5, 0.95]
 BUNDLE_VERSION = 1
@@ -51,7 +52,16 @@ class Forecaster:
     counts: dict = field(default_factory=dict)
 
 
-_FITTED: dict[tuple[str, str], tuple[Forecaster, DataFrame]] = {}
+_FITTED: dict[tuple, tuple[Forecaster, DataFrame]] = {}
+
+
+def data_version(spark: SparkSession, data_dir: str) -> tuple:
+    """A checksum over the files of each table that training reads; it changes when data lands."""
+    mark = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple(
+        read_table(spark, data_dir, name).select(mark.alias("m")).distinct()
+        .agg(F.sum(F.col("m").cast("decimal(38,0)"))).first()[0]
+        for name in ("stations", "air_readings", "param_payloads"))
 
 
 def hybrid_features(feats: DataFrame, embedded: DataFrame) -> DataFrame:
@@ -75,7 +85,7 @@ def model_table(spark: SparkSession, data_dir: str, forecaster: Forecaster | Non
 def fit_forecaster(spark: SparkSession, data_dir: str, preset: str = "quick",
                    epochs: int | None = None) -> tuple[Forecaster, DataFrame]:
     """Fit (or reuse) the forecaster of one data folder; returns it and its feature table."""
-    key = (data_dir, preset)
+    key = (data_dir, preset, data_version(spark, data_dir))
     if key in _FITTED:
         return _FITTED[key]
     trees, plain_settings, q = PRESETS[preset]

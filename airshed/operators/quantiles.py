@@ -49,18 +49,25 @@ def exact_percentile(df: DataFrame, keys, value: str, p: float, name: str = "val
     vals = materialize(df.where(F.col(value).isNotNull())
                        .select(*keys, F.col(value).cast("double").alias("_v")))
     rank = rank or (lambda n: F.lit(p) * (n - 1))
-    # The sketch's rank error is at most n / accuracy; a bracket of a few ranks
-    # around the wanted one is enough for large groups, small groups take more.
-    smallest = vals.groupBy(*keys).agg(F.count("_v").alias("n")).agg(F.min("n")).first()[0] or 1
-    margin = min(1.0, max(4.0 / accuracy, 3.0 / smallest))
-    while True:
-        lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
-        sketch = vals.groupBy(*keys).agg(
-            F.count("_v").alias("n"),
-            (F.min("_v") if lo_p == 0.0 else F.percentile_approx("_v", lo_p, accuracy)).alias("_lo"),
-            (F.max("_v") if hi_p == 1.0 else F.percentile_approx("_v", hi_p, accuracy)).alias("_hi"))
+    # The sketch's rank error is at most n / accuracy, so a bracket of a few ranks around
+    # the wanted one is enough.  One sketch gives brackets of several widths, and
+    # each group takes the narrowest that spans a few of its own ranks.
+    margins = [4.0 / accuracy]
+    while margins[-1] * 16 < 1.0:
+        margins.append(margins[-1] * 16)
+    ends = [max(0.0, p - m) for m in margins] + [min(1.0, p + m) for m in margins]
+    sketches = materialize(vals.groupBy(*keys).agg(
+        F.count("_v").alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", ends, accuracy).alias("_ends")))
+    width = sum(F.when(F.lit(3.0) / F.col("n") > m, 1).otherwise(0) for m in margins)
+    for wider in range(len(margins) + 1):
+        at_width = width + wider
         h = rank(F.col("n")).cast("double")
-        sketch = sketch.withColumns({"_r0": F.floor(h).cast("long"), "_frac": h - F.floor(h)})
+        sketch = sketches.select(
+            *keys, "n", F.floor(h).cast("long").alias("_r0"), (h - F.floor(h)).alias("_frac"),
+            F.when(at_width < len(margins), F.get("_ends", at_width)).otherwise(F.col("_min")).alias("_lo"),
+            F.when(at_width < len(margins), F.get("_ends", at_width + len(margins))).otherwise(
+                F.col("_max")).alias("_hi"))
         tagged = vals.join(sketch, keys)
         below = tagged.groupBy(*keys).agg(F.sum(F.when(F.col("_v") < F.col("_lo"), 1).otherwise(0))
                                           .cast("long").alias("_below"))
@@ -80,11 +87,8 @@ def exact_percentile(df: DataFrame, keys, value: str, p: float, name: str = "val
         found = ranked.join(sketch.select(*keys, "n"), keys).groupBy(*keys).agg(
             at(F.col("_r0")).alias("_x0"), at(r1).alias("_x1"))
         picked = sketch.join(found, keys, "left")
-        if margin >= 1.0:
-            break
         unresolved = picked.where(F.col("_r0").isNotNull() & (F.col("_x0").isNull() | F.col("_x1").isNull()))
         if unresolved.limit(1).count() == 0:
             break
-        margin *= 16
     result = F.col("_x0") + (F.col("_x1") - F.col("_x0")) * F.col("_frac")
     return picked.select(*keys, "n", result.alias(name))

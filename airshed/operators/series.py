@@ -19,21 +19,15 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-# Readings are summed in millionths as 64-bit integers: the sum is exact for
-# values with up to six decimals, whatever order partial sums arrive in.
-MEAN_UNITS = 1_000_000
-
-
 def exact_mean(col: str) -> Column:
-    """Mean of the non-null values, with the sum taken exactly in millionths.
+    """Mean of the non-null values, with the sum taken exactly to twelve decimals.
 
     A floating-point sum depends on the order partial sums are combined, and
     a day's mean is later rounded half up; an exact sum makes ties round the
     same way on any partitioning.  NULL when the group has no value.
     """
-    units = F.sum(F.round(F.col(col) * MEAN_UNITS).cast("long"))
     n = F.count(col)
-    return F.when(n > 0, units.cast("double") / F.lit(float(MEAN_UNITS)) / n)
+    return F.when(n > 0, F.sum(F.col(col).cast("decimal(26,12)")).cast("double") / n)
 
 
 def daily_mean(rows: DataFrame, cols: Sequence[str], key: str | Sequence[str] = "station_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import to_log
@@ -12,6 +12,7 @@ from airshed.operators.features import (chronological_split as split_windows, fi
 from airshed.operators.series import add_row_id, drop_empty_rows, interpolate_linear
 from airshed.plans.air import daily_pollutant_means
 from airshed.schemas import MODEL_FEATURES, PLAIN_FEATURES, POLLUTANTS, TARGETS, WEATHER
+from airshed.session import materialize
 from airshed.sources.payloads import param_daily_weather
 from airshed.sources.tables import read_table
 
@@ -78,9 +79,8 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_rows(split: DataFrame) -> DataFrame:
     """Rows dated on or before their station's last training window (for fitting scalers)."""
-    last_train = (split.where(F.col("split") == "train").groupBy("station_id")
-                  .agg(F.max("date").alias("_last_train")))
-    return split.join(last_train, "station_id").where(F.col("date") <= F.col("_last_train"))
+    last_train = F.max(F.when(F.col("split") == "train", F.col("date"))).over(Window.partitionBy("station_id"))
+    return split.withColumn("_last_train", last_train).where(F.col("date") <= F.col("_last_train"))
 
 
 def fit_scalers(split: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def windows_from(split: DataFrame, params) -> DataFrame:
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled 14-row weather windows with next-row scaled targets, per station."""
-    split = split_table(training_table(spark, data_dir))
+    split = materialize(split_table(training_table(spark, data_dir)))
     params = scaler_params(fit_scalers(split))
     return windows_from(split, params).select("station_id", "date", "window", "label")
 

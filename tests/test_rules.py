@@ -6,7 +6,9 @@ All rows here are small and built by the tests themselves.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +172,34 @@ def test_recompute_chain(spark):
     out = {r.request_id: (r.decision, r.reused_request_id) for r in refresh_decisions(reqs, cache).collect()}
     assert out == {0: ("recompute", None), 1: ("reuse", 0), 2: ("recompute", None), 3: ("reuse", 2),
                    4: ("recompute", None)}
+
+
+def test_refresh_follows_a_station_that_never_pauses(spark):
+    rng = random.Random(3)
+    start, minutes, rows = dt.datetime(2024, 1, 1), 0, []
+    for i in range(400):
+        minutes += rng.choice([0, 7, 25, 59])
+        rows.append((i, "A", start + dt.timedelta(minutes=minutes), "none"))
+    stored = [(1000 + k, "A", "none", start + dt.timedelta(minutes=minutes * k // 6)) for k in range(1, 6)]
+    want, made = {}, None
+    for i, _, t, _ in rows:
+        known = [(c[3], 1, c[0]) for c in stored if c[3] <= t] + ([(made[0], 0, made[1])] if made else [])
+        best = max(known, default=None)
+        if best and t - best[0] < dt.timedelta(hours=1):
+            want[i] = ("reuse", best[2])
+        else:
+            want[i], made = ("recompute", None), (t, i)
+    reqs = spark.createDataFrame(rows, "request_id long, station_id string, requested_at timestamp_ntz, method string")
+    cache = spark.createDataFrame(stored, "cache_id long, station_id string, method string, computed_at timestamp_ntz")
+    got = {r.request_id: (r.decision, r.reused_request_id if r.reused_cache_id is None else r.reused_cache_id)
+           for r in refresh_decisions(reqs, cache).collect()}
+    assert got == want
+
+
+def test_percentile_of_a_small_group_beside_a_large_one(spark):
+    rng = random.Random(5)
+    values = {"large": [rng.random() for _ in range(30000)], "small": [3.0, 1.0, 2.0], "one": [4.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double")
+    got = {r.k: r.value for r in exact_percentile(df, "k", "v", 0.9).collect()}
+    for k, vs in values.items():
+        assert got[k] == pytest.approx(float(np.quantile(vs, 0.9)), abs=1e-12)
