@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from airshed.operators.metrics import regression_metrics
@@ -53,7 +55,8 @@ def test_metrics_keep_a_target_without_known_pairs(spark):
     assert (got["b"].n, got["b"].mse, got["b"].r2) == (0, None, None)
 
 
-def test_stream_reads_a_folder_of_part_files(spark):
+@pytest.mark.parametrize("one_file", [False, True])
+def test_stream_reads_a_folder_of_part_files_or_one_file(spark, one_file):
     folder, out = scratch_path(spark, "landed"), scratch_path(spark, "emitted")
     rows = [(i, 1, "S", dt.datetime(2024, 1, 1 + i), float(i)) for i in range(8)]
     readings = spark.createDataFrame(rows, "reading_id long, sensor_id long, station_id string, time timestamp_ntz, pm10 double")
@@ -61,7 +64,11 @@ def test_stream_reads_a_folder_of_part_files(spark):
                              for f in AIR_READINGS.fields])
     full.repartition(1).write.parquet(f"{folder}/air_readings.parquet")
     stations = spark.createDataFrame([("S",)], "station_id string")
-    query = (daily_mean_stream(spark, folder, stations, "1 day").writeStream.format("parquet").option("path", out)
+    name = "air_readings.parquet"
+    if one_file:
+        folder = f"{folder}/{name}"
+        name = os.path.basename(spark.read.parquet(folder).inputFiles()[0])
+    query = (daily_mean_stream(spark, folder, stations, "1 day", name).writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", scratch_path(spark, "stream")).trigger(availableNow=True).start())
     query.awaitTermination()
     days = {r.date: r.pm10 for r in spark.read.parquet(out).collect()}
