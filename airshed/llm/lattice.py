@@ -114,11 +114,11 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.93, tables: in
     first and counted.  A cell with many vectors is compared in blocks, each a
     task of bounded size that returns counts and a spanning set of links, never
     the pairs.  Vectors that are null, empty, zero or hold a null or non-finite
-    value, and those without a label, link with nothing.
+    value, and those without a label or an id, link with nothing.
     """
     values = F.col("embedding").cast("array<double>")
     norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, x: s + x * x))
-    usable = F.coalesce((norm > 0) & (norm < float("inf")) & F.col("label").isNotNull(), F.lit(False))
+    usable = F.coalesce((norm > 0) & (norm < float("inf")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
     read = stored(embeddings.select(
         "vec_id", "label", F.when(usable, F.transform(values, lambda x: x / norm)).alias("unit")), "units")
     copies = stored(read.where("unit is not null").groupBy("label", "unit").agg(

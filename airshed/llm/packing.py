@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -86,21 +85,22 @@ def document_pieces(documents: DataFrame, ranks_path: str, max_tokens: int) -> D
     ``ids_crc32``, ``doc_tokens`` and ``loss``, the ids that bear loss: all but
     the closing one.  A null text is an empty one.
     """
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoding(ranks_path)
-        for frame in frames:
+        for batch in batches:
             rows = []
-            texts = [t if isinstance(t, str) else "" for t in frame["text"]]
-            for doc_id, ids in zip(frame["doc_id"], encode_texts(texts, enc)):
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode_texts(texts, enc)):
                 ids = np.append(ids, np.uint32(0)).astype("<u4")
                 for start in range(0, len(ids), max_tokens):
                     part = ids[start:start + max_tokens]
                     last = start + len(part) == len(ids)
                     rows.append((doc_id, start, len(part), zlib.crc32(part.tobytes()), len(ids), len(part) - last))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PIECES.split(", ")])
+            columns = zip(*rows) if rows else [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    return documents.select("doc_id", "text").mapInPandas(cut, _PIECES)
+    names = [c.split()[0] for c in _PIECES.split(", ")]
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
 
 def place(sizes: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -150,12 +150,14 @@ def pack_sequences(pieces: DataFrame, max_tokens: int = 1024, max_segments: int
     limits = np.array([max_tokens, max_segments, max_loss])
     schema = f"{_PIECES}, sequence_id long, offset long"
 
-    def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
-        sizes = np.column_stack([frame["length"], np.ones(len(frame), np.int64), frame["loss"]])
-        frame["sequence_id"] = place(sizes, limits) * n_groups + key[0]
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        # Nullable integers keep large ids exact beside missing ones.
+        frame = table.drop(["part"]).to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get).sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
+        sizes = np.column_stack([frame["length"].to_numpy(np.int64), np.ones(len(frame), np.int64),
+                                 frame["loss"].to_numpy(np.int64)])
+        frame["sequence_id"] = place(sizes, limits) * n_groups + key[0].as_py()
         frame["offset"] = frame.groupby("sequence_id")["length"].cumsum() - frame["length"]
-        return frame.drop(columns="part")
+        return pa.Table.from_pandas(frame, preserve_index=False)
 
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_groups))
-    return pieces.withColumn("part", part).groupBy("part").applyInPandas(pack, schema)
+    return pieces.withColumn("part", part).groupBy("part").applyInArrow(pack, schema)

@@ -22,6 +22,7 @@ STRETCH = 1 << 22
 _PLACE = np.uint64((1 << 23) - 1)
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _RUNS = "core long, whole long, doc_id long, first long, last long"
+_SPANS = "array<struct<start:long,end:long>>"
 _NAMES = [c.split()[0] for c in _RUNS.split(", ")]
 
 
@@ -229,11 +230,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     bytes left) and ``spans``, the maximal removed
     stretches as start and end.  Strings are judged on the input, overlaps and
     repeats within one text included, and never reach over two texts.  A null
-    text counts as an empty one.  Ids name texts, so they must not repeat.
+    text counts as an empty one.  Ids name texts, so they must not repeat; a
+    text without an id is returned whole and not compared.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    unnamed = documents.where("doc_id is null").select(
+        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("kept"), F.array().cast(_SPANS).alias("spans"))
+    texts = documents.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     packed = texts.mapInPandas(_pack, "doc_id long, data binary")
     starts = repeated_strings(texts, packed).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
     joined = packed.join(starts, "doc_id", "left").withColumn(
         "starts", F.coalesce("starts", F.array().cast("array<struct<first:long,last:long>>")))
-    return joined.mapInPandas(_cut, "doc_id long, kept binary, spans array<struct<start:long,end:long>>")
+    return joined.mapInPandas(_cut, f"doc_id long, kept binary, spans {_SPANS}").unionByName(unnamed)

@@ -32,24 +32,29 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each SimHash group, the one with the smallest doc_id."""
-    kept = simhash_groups(docs, shingle=4, distance=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each SimHash group, the one with the smallest doc_id.
+
+    Documents without an id stay.
+    """
+    copies = simhash_groups(docs, shingle=4, distance=4).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources mixed to their target weights: a document comes as often as the mix takes it.
 
     Of the one document per source that is taken in part, the last copy holds
-    as many words as the mix needs.
+    as many words as the mix needs.  Repeated rows are taken alike, each for
+    itself.  Documents without a word leave the mix.
     """
-    taken = mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2.0).where("taken > 0").select(
-        "doc_id", "size", "taken")
-    copies = docs.join(taken, "doc_id").select("*", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))).alias("copy"))
-    left = F.col("taken") - F.col("copy") * F.col("size")
+    mixed = mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2.0).where("taken > 0")
+    taken = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(F.max("taken").alias("_taken"))
+    sized = docs.withColumn("_words", F.size(words(F.col("text"))))
+    copies = sized.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size"))).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_taken") - 1) / F.col("_size")))).alias("_copy"))
+    left = F.col("_taken") - F.col("_copy") * F.col("_size")
     part = F.array_join(F.slice(words(F.col("text")), F.lit(1), left.cast("int")), " ")
-    text = F.when(left < F.col("size"), part).otherwise(F.col("text"))
+    text = F.when(left < F.col("_size"), part).otherwise(F.col("text"))
     return (copies.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
 
