@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.text import stored, words
 
 DEPTH = 3
+_DIGIT = re.compile(rb"[0-9]")
 
 
 def _tokens(line: Column) -> Column:
@@ -16,16 +23,43 @@ def _tokens(line: Column) -> Column:
     return words(F.when(line.rlike("[0-9]"), masked).otherwise(line))
 
 
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place, shape and leaf of the lines of each text."""
+    digest = xxhash.xxh64_intdigest
+    for batch in batches:
+        owner, place, shape, leaf, first = [], [], [], [], []
+        for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+            seen = set()
+            # bytes.split() cuts at the space and 0x09 to 0x0D only.
+            for at, line in enumerate(text.split(b"\n") if text else ()):
+                tokens = line.split()
+                if not tokens:
+                    continue
+                if _DIGIT.search(line):
+                    tokens = [b"<*>" if _DIGIT.search(t) else t for t in tokens]
+                key = digest(b" ".join(tokens))
+                owner.append(row)
+                place.append(at)
+                shape.append(key)
+                leaf.append(digest(b" ".join(tokens[:DEPTH]), len(tokens)))
+                first.append(key not in seen)
+                seen.add(key)
+        signed = lambda hashes: pa.array(np.array(hashes, np.uint64).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(place, pa.int32()),
+             signed(shape), signed(leaf), pa.array(first, pa.bool_())],
+            ["doc_id", "place", "shape", "leaf", "first"])
+
+
 def parsed_lines(documents: DataFrame) -> DataFrame:
     """Place, shape and leaf of every line with a word.
 
     ``shape`` is a hash of the tokens.  The leaf of the parse tree is found by the
-    number of tokens, then by the first ``DEPTH`` of them.
+    number of tokens, then by the first ``DEPTH`` of them.  ``first`` is true for the
+    first line of its shape in a text.
     """
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    parsed = lines.select("doc_id", "place", _tokens(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
-    return parsed.select("doc_id", "place", F.xxhash64("tokens").alias("shape"),
-                         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"))
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _parse, "doc_id long, place int, shape long, leaf long, first boolean")
 
 
 def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, min_constant: int) -> DataFrame:
@@ -39,15 +73,14 @@ def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, m
     ``min_constant`` constant tokens, and twice as many of them as variable ones;
     else each of its lines stands for itself.
     """
-    per_document = lines.groupBy("leaf", "shape", "doc_id").agg(F.min("place").alias("place"))
-    shapes = stored(per_document.groupBy("leaf", "shape").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("at")), "shapes")
+    shapes = stored(lines.where("first").groupBy("leaf", "shape").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place")), "shapes")
     leaves = shapes.groupBy("leaf").agg(F.sum("n").alias("lines"), F.count("*").alias("kinds"))
     live = shapes.join(leaves.where(F.col("lines") >= min_documents), "leaf")
 
     # Only leaves with several kinds of line need their tokens, read from each kind's first document.
-    wanted = live.where("kinds > 1").groupBy("at.doc_id").agg(
-        F.collect_list(F.struct("at.place", "leaf", "shape", "n")).alias("kinds"))
+    wanted = live.where("kinds > 1").groupBy("doc_id").agg(
+        F.collect_list(F.struct("place", "leaf", "shape", "n")).alias("kinds"))
     read = documents.select("doc_id", "text").join(wanted, "doc_id").select(
         F.split("text", "\n").alias("lines"), F.explode("kinds").alias("k"))
     varied = stored(read.select("k.leaf", "k.shape", "k.n", _tokens(F.get("lines", F.col("k.place"))).alias("tokens"))
@@ -73,10 +106,10 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_const
     """Drop lines whose template recurs across documents, but for its first line.
 
     Returns the columns of ``documents`` with the lines gone from ``text``, and
-    ``n_dropped``.  The first line is that of the smallest doc_id, so one
+    ``n_dropped``, which replaces a column of that name.  The first line is that of the smallest doc_id, so one
     copy of every passage stays.  Every document stays, if need be with an
     empty text; null texts stay null, and blank lines are never dropped.
-    Repeated rows of one document are changed alike.
+    Repeated rows of one document are changed alike, and each counts as a document.
     """
     lines = stored(parsed_lines(documents), "lines")
     found = stored(lines.join(line_templates(documents, lines, min_documents, min_constant), "shape")
@@ -87,7 +120,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_const
     return (documents.join(dropped, "doc_id", "left")
             .withColumn("text", _without(F.col("text"), F.col("_gone")))
             .withColumn("n_dropped", F.greatest(F.size("_gone"), F.lit(0)).cast("long"))
-            .select(*documents.columns, "n_dropped"))
+            .select(*[c for c in documents.columns if c != "n_dropped"], "n_dropped"))
 
 
 def _without(text: Column, gone: Column) -> Column:
