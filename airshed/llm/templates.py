@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from airshed.llm.text import stored, words
 
 DEPTH = 3
+# Stands for every word with a digit, so no other word can be equal to it.
+FIELD = "0"
 _DIGIT = re.compile(rb"[0-9]")
 
 
 def _tokens(line: Column) -> Column:
-    """The words of a line; those with a digit are variable from the start."""
-    masked = F.regexp_replace(line, r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*", "<*>")
+    """The words of a line; those with a digit are variable fields, written as ``FIELD``."""
+    masked = F.regexp_replace(line, r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*", FIELD)
     return words(F.when(line.rlike("[0-9]"), masked).otherwise(line))
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(batches: Iterator[pa.RecordBatch], min_constant: int) -> Iterator[pa.RecordBatch]:
     """Place, shape and leaf of the lines of each text."""
-    digest = xxhash.xxh64_intdigest
+    digest, field = xxhash.xxh64_intdigest, FIELD.encode()
     for batch in batches:
         owner, place, shape, leaf, first = [], [], [], [], []
         for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
@@ -35,13 +37,17 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tokens = line.split()
                 if not tokens:
                     continue
+                exact = False
                 if _DIGIT.search(line):
-                    tokens = [b"<*>" if _DIGIT.search(t) else t for t in tokens]
+                    masked = [field if _DIGIT.search(t) else t for t in tokens]
+                    fields = masked.count(field)
+                    exact = len(tokens) - fields < max(min_constant, 2 * fields)
+                    tokens = tokens if exact else masked
                 key = digest(b" ".join(tokens))
                 owner.append(row)
                 place.append(at)
                 shape.append(key)
-                leaf.append(digest(b" ".join(tokens[:DEPTH]), len(tokens)))
+                leaf.append(key if exact else digest(b" ".join(tokens[:DEPTH]), len(tokens)))
                 first.append(key not in seen)
                 seen.add(key)
         signed = lambda hashes: pa.array(np.array(hashes, np.uint64).view(np.int64))
@@ -51,15 +57,17 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "place", "shape", "leaf", "first"])
 
 
-def parsed_lines(documents: DataFrame) -> DataFrame:
+def parsed_lines(documents: DataFrame, min_constant: int) -> DataFrame:
     """Place, shape and leaf of every line with a word.
 
     ``shape`` is a hash of the tokens.  The leaf of the parse tree is found by the
     number of tokens, then by the first ``DEPTH`` of them.  ``first`` is true for the
-    first line of its shape in a text.
+    first line of its shape in a text.  Tokens with a digit are variable fields; a
+    line with fewer than ``min_constant`` other tokens, or less than twice as many
+    as fields, keeps its digits and has a leaf of its own.
     """
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _parse, "doc_id long, place int, shape long, leaf long, first boolean")
+        lambda batches: _parse(batches, min_constant), "doc_id long, place int, shape long, leaf long, first boolean")
 
 
 def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, min_constant: int) -> DataFrame:
@@ -68,8 +76,8 @@ def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, m
     ``lines`` are the parsed lines of ``documents``.  Returns ``shape`` and
     ``template``, for the lines whose template recurs in ``min_documents`` documents or
     more.  Within a leaf, a token is constant when lines of at least
-    ``min_documents`` documents have it in that place; the others are the template's
-    variable fields.  A template with variable fields needs at least
+    ``min_documents`` documents have it in that place; the others, and all tokens
+    with a digit, are the template's variable fields.  A template with variable fields needs at least
     ``min_constant`` constant tokens, and twice as many of them as variable ones;
     else each of its lines stands for itself.
     """
@@ -88,7 +96,7 @@ def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, m
 
     fields = (varied.select("leaf", "shape", "n", F.size("tokens").alias("size"),
                             F.posexplode("tokens").alias("at", "token"))
-              .withColumn("token", F.xxhash64("token")))
+              .where(F.col("token") != FIELD).withColumn("token", F.xxhash64("token")))
     common = fields.groupBy("leaf", "at", "token").agg(F.sum("n").alias("seen")).where(
         F.col("seen") >= min_documents).drop("seen")
     constant = (fields.join(common, ["leaf", "at", "token"]).groupBy("leaf", "shape", "size")
@@ -111,7 +119,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_const
     empty text; null texts stay null, and blank lines are never dropped.
     Repeated rows of one document are changed alike, and each counts as a document.
     """
-    lines = stored(parsed_lines(documents), "lines")
+    lines = stored(parsed_lines(documents, min_constant), "lines")
     found = stored(lines.join(line_templates(documents, lines, min_documents, min_constant), "shape")
                    .select("doc_id", "place", "template"), "recurring")
     first = found.groupBy("template").agg(F.min(F.struct("doc_id", "place")).alias("keep"))

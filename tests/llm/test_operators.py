@@ -123,6 +123,12 @@ def test_recurring_lines_keep_their_first_copy(spark):
     assert got[0].text == rows[0][1] and got[1].text == rows[1][1].split("\n")[0] and got[9].text is None
 
 
+def test_lines_made_mostly_of_numbers_recur_only_when_equal(spark):
+    rows = [(i, f"{i} {i + 30} 56\nTotal: {i * 17}\n7 8 9") for i in range(5)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text if i == 0 else text.removesuffix("\n7 8 9") for i, text in rows}
+
+
 def test_toxicity_separates_held_out_texts(spark):
     # The insults are made up for the test.
     rng = np.random.default_rng(5)
