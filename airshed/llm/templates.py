@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.text import stored, words
@@ -64,18 +64,20 @@ def parsed_lines(documents: DataFrame, min_constant: int) -> DataFrame:
     number of tokens, then by the first ``DEPTH`` of them.  ``first`` is true for the
     first line of its shape in a text.  Tokens with a digit are variable fields; a
     line with fewer than ``min_constant`` other tokens, or less than twice as many
-    as fields, keeps its digits and has a leaf of its own.
+    as fields, keeps its digits and has a leaf of its own.  Each text without an id gets
+    one from the top of the range, so that it counts as a document.
     """
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1) - F.monotonically_increasing_id())
+    return documents.select(doc_id.alias("doc_id"), "text").mapInArrow(
         lambda batches: _parse(batches, min_constant), "doc_id long, place int, shape long, leaf long, first boolean")
 
 
 def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, min_constant: int) -> DataFrame:
-    """Templates that lines of several documents share.
+    """Templates that lines of several documents may share.
 
     ``lines`` are the parsed lines of ``documents``.  Returns ``shape`` and
-    ``template``, for the lines whose template recurs in ``min_documents`` documents or
-    more.  Within a leaf, a token is constant when lines of at least
+    ``template``, without templates that too few lines have to recur in
+    ``min_documents`` documents.  Within a leaf, a token is constant when lines of at least
     ``min_documents`` documents have it in that place; the others, and all tokens
     with a digit, are the template's variable fields.  A template with variable fields needs at least
     ``min_constant`` constant tokens, and twice as many of them as variable ones;
@@ -88,17 +90,21 @@ def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, m
 
     # Only leaves with several kinds of line need their tokens, read from each kind's first document.
     wanted = live.where("kinds > 1").groupBy("doc_id").agg(
-        F.collect_list(F.struct("place", "leaf", "shape", "n")).alias("kinds"))
+        F.collect_list(F.struct("place", "leaf", "shape")).alias("kinds"))
     read = documents.select("doc_id", "text").join(wanted, "doc_id").select(
         F.split("text", "\n").alias("lines"), F.explode("kinds").alias("k"))
-    varied = stored(read.select("k.leaf", "k.shape", "k.n", _tokens(F.get("lines", F.col("k.place"))).alias("tokens"))
+    varied = stored(read.select("k.leaf", "k.shape", _tokens(F.get("lines", F.col("k.place"))).alias("tokens"))
                     .dropDuplicates(["leaf", "shape"]).where(F.size("tokens") > min_constant), "varied")
 
-    fields = (varied.select("leaf", "shape", "n", F.size("tokens").alias("size"),
+    # As many documents of each kind as can matter: a line in all of them has only constant tokens.
+    rank = F.dense_rank().over(Window.partitionBy("leaf", "shape").orderBy("doc_id"))
+    holders = (lines.where("first").join(varied.select("leaf", "shape"), ["leaf", "shape"])
+               .select("leaf", "shape", "doc_id", rank.alias("rank")).where(F.col("rank") <= min_documents).drop("rank"))
+    fields = (varied.select("leaf", "shape", F.size("tokens").alias("size"),
                             F.posexplode("tokens").alias("at", "token"))
               .where(F.col("token") != FIELD).withColumn("token", F.xxhash64("token")))
-    common = fields.groupBy("leaf", "at", "token").agg(F.sum("n").alias("seen")).where(
-        F.col("seen") >= min_documents).drop("seen")
+    common = (fields.join(holders, ["leaf", "shape"]).groupBy("leaf", "at", "token")
+              .agg(F.count_distinct("doc_id").alias("seen")).where(F.col("seen") >= min_documents).drop("seen"))
     constant = (fields.join(common, ["leaf", "at", "token"]).groupBy("leaf", "shape", "size")
                 .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("constant")))
     size, fixed = F.col("size"), F.size("constant")
@@ -106,8 +112,8 @@ def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, m
         "leaf", "shape", F.xxhash64("leaf", "constant").alias("general"))
     named = live.join(general, ["leaf", "shape"], "left").select(
         "shape", "n", F.coalesce("general", "shape").alias("template"))
-    recurring = named.groupBy("template").agg(F.sum("n").alias("seen")).where(F.col("seen") >= min_documents)
-    return named.join(recurring, "template").select("shape", "template")
+    enough = named.groupBy("template").agg(F.sum("n").alias("lines")).where(F.col("lines") >= min_documents)
+    return named.join(enough, "template").select("shape", "template")
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_constant: int = 8) -> DataFrame:
@@ -117,12 +123,15 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_const
     ``n_dropped``, which replaces a column of that name.  The first line is that of the smallest doc_id, so one
     copy of every passage stays.  Every document stays, if need be with an
     empty text; null texts stay null, and blank lines are never dropped.
-    Repeated rows of one document are changed alike, and each counts as a document.
+    Repeated rows of one document are changed alike and count as one document; those
+    without an id count each for itself and keep their lines.
     """
     lines = stored(parsed_lines(documents, min_constant), "lines")
     found = stored(lines.join(line_templates(documents, lines, min_documents, min_constant), "shape")
                    .select("doc_id", "place", "template"), "recurring")
-    first = found.groupBy("template").agg(F.min(F.struct("doc_id", "place")).alias("keep"))
+    first = found.groupBy("template").agg(
+        F.min(F.struct("doc_id", "place")).alias("keep"), F.count_distinct("doc_id").alias("documents")).where(
+        F.col("documents") >= min_documents)
     dropped = (found.join(first, "template").where(F.struct("doc_id", "place") != F.col("keep"))
                .groupBy("doc_id").agg(F.collect_set("place").alias("_gone")))
     return (documents.join(dropped, "doc_id", "left")

@@ -129,6 +129,16 @@ def test_lines_made_mostly_of_numbers_recur_only_when_equal(spark):
     assert got == {i: text if i == 0 else text.removesuffix("\n7 8 9") for i, text in rows}
 
 
+def test_variants_of_a_line_in_one_document_stay(spark):
+    line = "The capital city of the country of {} is the old town of {}"
+    text = "\n".join(line.format(*x) for x in (("France", "Paris"), ("Spain", "Madrid"), ("Italy", "Rome")))
+    alone = spark.createDataFrame([(1, text), (1, text), (2, "other")], "doc_id long, text string")
+    assert [r.n_dropped for r in drop_recurring_lines(alone).collect()] == [0, 0, 0]
+    rows = [(1, text), (2, line.format("Peru", "Lima")), (3, line.format("Cuba", "Havana"))]
+    shared = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_dropped for r in shared.collect()} == {1: 2, 2: 1, 3: 1}
+
+
 def test_toxicity_separates_held_out_texts(spark):
     # The insults are made up for the test.
     rng = np.random.default_rng(5)
