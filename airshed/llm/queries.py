@@ -40,7 +40,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurring_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the templated lines that three documents or more share."""
+    """Every document without the templated lines that three documents share, or two if they are long."""
     return drop_recurring_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from airshed.llm.text import stored, words
 
 DEPTH = 3
+# Lines of more words than this are passages, which recur from two documents on.
+PASSAGE = 50
 # Stands for every word with a digit, so no other word can be equal to it.
 FIELD = "0"
 _DIGIT = re.compile(rb"[0-9]")
@@ -25,11 +27,11 @@ def _tokens(line: Column) -> Column:
     return words(F.when(line.rlike("[0-9]"), masked).otherwise(line))
 
 
-def _parse(batches: Iterator[pa.RecordBatch], min_constant: int) -> Iterator[pa.RecordBatch]:
+def _parse(batches: Iterator[pa.RecordBatch], min_documents: int, min_constant: int) -> Iterator[pa.RecordBatch]:
     """Place, shape and leaf of the lines of each text."""
     digest, field = xxhash.xxh64_intdigest, FIELD.encode()
     for batch in batches:
-        owner, place, shape, leaf, first = [], [], [], [], []
+        owner, place, shape, leaf, needed, first = [], [], [], [], [], []
         for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
             seen = set()
             # bytes.split() cuts at the space and 0x09 to 0x0D only.
@@ -48,16 +50,17 @@ def _parse(batches: Iterator[pa.RecordBatch], min_constant: int) -> Iterator[pa.
                 place.append(at)
                 shape.append(key)
                 leaf.append(key if exact else digest(b" ".join(tokens[:DEPTH]), len(tokens)))
+                needed.append(min(2, min_documents) if len(tokens) > PASSAGE else min_documents)
                 first.append(key not in seen)
                 seen.add(key)
         signed = lambda hashes: pa.array(np.array(hashes, np.uint64).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(place, pa.int32()),
-             signed(shape), signed(leaf), pa.array(first, pa.bool_())],
-            ["doc_id", "place", "shape", "leaf", "first"])
+             signed(shape), signed(leaf), pa.array(needed, pa.int32()), pa.array(first, pa.bool_())],
+            ["doc_id", "place", "shape", "leaf", "needed", "first"])
 
 
-def parsed_lines(documents: DataFrame, min_constant: int) -> DataFrame:
+def parsed_lines(documents: DataFrame, min_documents: int, min_constant: int) -> DataFrame:
     """Place, shape and leaf of every line with a word.
 
     ``shape`` is a hash of the tokens.  The leaf of the parse tree is found by the
@@ -65,28 +68,31 @@ def parsed_lines(documents: DataFrame, min_constant: int) -> DataFrame:
     first line of its shape in a text.  Tokens with a digit are variable fields; a
     line with fewer than ``min_constant`` other tokens, or less than twice as many
     as fields, keeps its digits and has a leaf of its own.  Each text without an id gets
-    one from the top of the range, so that it counts as a document.
+    one from the top of the range, so that it counts as a document.  ``needed`` is the
+    number of documents in which the line's template has to recur: ``min_documents``,
+    or two for a line of more than ``PASSAGE`` words.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1) - F.monotonically_increasing_id())
     return documents.select(doc_id.alias("doc_id"), "text").mapInArrow(
-        lambda batches: _parse(batches, min_constant), "doc_id long, place int, shape long, leaf long, first boolean")
+        lambda batches: _parse(batches, min_documents, min_constant),
+        "doc_id long, place int, shape long, leaf long, needed int, first boolean")
 
 
-def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, min_constant: int) -> DataFrame:
+def line_templates(documents: DataFrame, lines: DataFrame, min_constant: int) -> DataFrame:
     """Templates that lines of several documents may share.
 
     ``lines`` are the parsed lines of ``documents``.  Returns ``shape`` and
-    ``template``, without templates that too few lines have to recur in
-    ``min_documents`` documents.  Within a leaf, a token is constant when lines of at least
-    ``min_documents`` documents have it in that place; the others, and all tokens
+    ``template`` and ``needed``, without templates that have fewer lines than the
+    documents they need.  Within a leaf, a token is constant when lines of at least
+    ``needed`` documents have it in that place; the others, and all tokens
     with a digit, are the template's variable fields.  A template with variable fields needs at least
     ``min_constant`` constant tokens, and twice as many of them as variable ones;
     else each of its lines stands for itself.
     """
-    shapes = stored(lines.where("first").groupBy("leaf", "shape").agg(
+    shapes = stored(lines.where("first").groupBy("leaf", "needed", "shape").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place")), "shapes")
-    leaves = shapes.groupBy("leaf").agg(F.sum("n").alias("lines"), F.count("*").alias("kinds"))
-    live = shapes.join(leaves.where(F.col("lines") >= min_documents), "leaf")
+    leaves = shapes.groupBy("leaf", "needed").agg(F.sum("n").alias("lines"), F.count("*").alias("kinds"))
+    live = shapes.join(leaves.where("lines >= needed").drop("needed"), "leaf")
 
     # Only leaves with several kinds of line need their tokens, read from each kind's first document.
     wanted = live.where("kinds > 1").groupBy("doc_id").agg(
@@ -96,29 +102,31 @@ def line_templates(documents: DataFrame, lines: DataFrame, min_documents: int, m
     varied = stored(read.select("k.leaf", "k.shape", _tokens(F.get("lines", F.col("k.place"))).alias("tokens"))
                     .dropDuplicates(["leaf", "shape"]).where(F.size("tokens") > min_constant), "varied")
 
-    # As many documents of each kind as can matter: a line in all of them has only constant tokens.
+    # The documents of each kind, up to the number that decides.
     rank = F.dense_rank().over(Window.partitionBy("leaf", "shape").orderBy("doc_id"))
     holders = (lines.where("first").join(varied.select("leaf", "shape"), ["leaf", "shape"])
-               .select("leaf", "shape", "doc_id", rank.alias("rank")).where(F.col("rank") <= min_documents).drop("rank"))
+               .select("leaf", "needed", "shape", "doc_id", rank.alias("rank")).where("rank <= needed").drop("rank"))
     fields = (varied.select("leaf", "shape", F.size("tokens").alias("size"),
                             F.posexplode("tokens").alias("at", "token"))
               .where(F.col("token") != FIELD).withColumn("token", F.xxhash64("token")))
-    common = (fields.join(holders, ["leaf", "shape"]).groupBy("leaf", "at", "token")
-              .agg(F.count_distinct("doc_id").alias("seen")).where(F.col("seen") >= min_documents).drop("seen"))
+    common = (fields.join(holders, ["leaf", "shape"]).groupBy("leaf", "needed", "at", "token")
+              .agg(F.count_distinct("doc_id").alias("seen")).where("seen >= needed").drop("seen", "needed"))
     constant = (fields.join(common, ["leaf", "at", "token"]).groupBy("leaf", "shape", "size")
                 .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("constant")))
     size, fixed = F.col("size"), F.size("constant")
     general = constant.where((fixed < size) & (fixed >= min_constant) & (fixed >= 2 * (size - fixed))).select(
         "leaf", "shape", F.xxhash64("leaf", "constant").alias("general"))
     named = live.join(general, ["leaf", "shape"], "left").select(
-        "shape", "n", F.coalesce("general", "shape").alias("template"))
-    enough = named.groupBy("template").agg(F.sum("n").alias("lines")).where(F.col("lines") >= min_documents)
-    return named.join(enough, "template").select("shape", "template")
+        "shape", "needed", "n", F.coalesce("general", "shape").alias("template"))
+    enough = named.groupBy("template", "needed").agg(F.sum("n").alias("lines")).where("lines >= needed")
+    return named.join(enough.select("template"), "template").select("shape", "template", "needed")
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_constant: int = 8) -> DataFrame:
     """Drop lines whose template recurs across documents, but for its first line.
 
+    A template recurs when ``min_documents`` documents have it; for lines of more than
+    ``PASSAGE`` words, two are enough.
     Returns the columns of ``documents`` with the lines gone from ``text``, and
     ``n_dropped``, which replaces a column of that name.  The first line is that of the smallest doc_id, so one
     copy of every passage stays.  Every document stays, if need be with an
@@ -126,12 +134,12 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_const
     Repeated rows of one document are changed alike and count as one document; those
     without an id count each for itself and keep their lines.
     """
-    lines = stored(parsed_lines(documents, min_constant), "lines")
-    found = stored(lines.join(line_templates(documents, lines, min_documents, min_constant), "shape")
-                   .select("doc_id", "place", "template"), "recurring")
-    first = found.groupBy("template").agg(
+    lines = stored(parsed_lines(documents, min_documents, min_constant), "lines")
+    found = stored(lines.drop("needed").join(line_templates(documents, lines, min_constant), "shape")
+                   .select("doc_id", "place", "template", "needed"), "recurring")
+    first = found.groupBy("template", "needed").agg(
         F.min(F.struct("doc_id", "place")).alias("keep"), F.count_distinct("doc_id").alias("documents")).where(
-        F.col("documents") >= min_documents)
+        "documents >= needed").select("template", "keep")
     dropped = (found.join(first, "template").where(F.struct("doc_id", "place") != F.col("keep"))
                .groupBy("doc_id").agg(F.collect_set("place").alias("_gone")))
     return (documents.join(dropped, "doc_id", "left")

@@ -139,6 +139,14 @@ def test_variants_of_a_line_in_one_document_stay(spark):
     assert {r.doc_id: r.n_dropped for r in shared.collect()} == {1: 2, 2: 1, 3: 1}
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    rng = np.random.default_rng(8)
+    long, short = _words(rng, 51), _words(rng, 50)
+    rows = [(i, f"{long}\n{short}") for i in range(2)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1], 1: short}
+
+
 def test_toxicity_separates_held_out_texts(spark):
     # The insults are made up for the test.
     rng = np.random.default_rng(5)
