@@ -43,8 +43,8 @@ def stated_licenses(files: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     ``files`` has ``path`` and ``text``.  Every line is a sparse TF-IDF vector,
     compared with every notice by cosine; the file takes the licence of its
     best line.  Returns ``path``, ``license`` and ``cosine`` for files with a line that
-    reaches ``min_cosine``.  Terms that no notice has count as the rarest, so
-    only the notices' terms leave the scan.
+    reaches ``min_cosine``.  Every term weighs by the number of files that have
+    it, so ordinary words around a notice count little.
     """
     spark = files.sparkSession
     notices = spark.createDataFrame(
@@ -56,27 +56,23 @@ def stated_licenses(files: DataFrame, min_cosine: float = 0.6) -> DataFrame:
 
     lines = files.select("path", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     terms = lines.select("path", "place", _terms(F.col("line")).alias("terms"))
-    known = terms.select("path", "place", F.size("terms").alias("n"),
-                         F.filter("terms", lambda t: t.isin(vocabulary)).alias("terms")).where(F.size("terms") > 0)
-    hits = stored(known.select("path", "place", "n", F.explode("terms").alias("term"))
-                  .groupBy("path", "place", "n", "term").agg(F.count("*").alias("tf")), "terms")
+    hits = stored(terms.where(F.exists("terms", lambda t: t.isin(vocabulary)))
+                  .select("path", "place", F.explode("terms").alias("term"))
+                  .groupBy("path", "place", "term").agg(F.count("*").alias("tf")), "terms")
 
-    n_files = files.count()
-    seen = hits.groupBy("term").agg(F.count_distinct("path").alias("df"))
-    rarest = F.log(F.lit(1.0 + n_files)) + 1
-    weights = notice_terms.join(seen, "term", "left").withColumn(
-        "idf", rarest - F.log(1.0 + F.coalesce("df", F.lit(0))))
+    rarest = F.log(F.lit(1.0 + files.count())) + 1
+    seen = stored(files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+                  .groupBy("term").agg(F.count("*").alias("df")), "term-files")
+    idf = rarest - F.log(1.0 + F.coalesce("df", F.lit(0)))
+    weights = notice_terms.join(seen, "term", "left").withColumn("idf", idf)
     norms = weights.groupBy("license", "notice").agg(F.sqrt(F.sum((F.col("uses") * F.col("idf")) ** 2)).alias("norm"))
     weights = weights.join(norms, ["license", "notice"]).select(
-        "license", "notice", "term", "idf", (F.col("uses") * F.col("idf") / F.col("norm")).alias("weight"))
+        "license", "notice", "term", (F.col("uses") * F.col("idf") / F.col("norm")).alias("weight"))
 
-    idf = weights.select("term", "idf").distinct()
-    weighed = hits.join(idf, "term")
-    lengths = weighed.groupBy("path", "place", "n").agg(
-        F.sum((F.col("tf") * F.col("idf")) ** 2).alias("square"), F.sum("tf").alias("known")).select(
-        "path", "place", F.sqrt(F.col("square") + (F.col("n") - F.col("known")) * rarest ** 2).alias("length"))
-    dots = weighed.join(weights.drop("idf"), "term").groupBy("path", "place", "license", "notice").agg(
-        F.sum(F.col("tf") * F.col("idf") * F.col("weight")).alias("dot"))
+    weighed = hits.join(seen, "term").select("path", "place", "term", (F.col("tf") * idf).alias("value"))
+    lengths = weighed.groupBy("path", "place").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    dots = weighed.join(weights, "term").groupBy("path", "place", "license", "notice").agg(
+        F.sum(F.col("value") * F.col("weight")).alias("dot"))
     cosine = F.round(F.col("dot") / F.col("length"), 9)
     best = dots.join(lengths, ["path", "place"]).select("path", "license", cosine.alias("cosine")).where(
         F.col("cosine") >= min_cosine)

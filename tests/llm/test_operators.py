@@ -171,3 +171,9 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
         ("a/b/c/x.txt", "words"), ("a/y.txt", None), ("a/z.txt", "Licensed under CC BY-NC 4.0.")], "path string, text string")
     got = {r.path: (r.license, r.inherited_from) for r in file_licenses(files).collect()}
     assert got["a/b/c/x.txt"] == ("Apache-2.0", "a/b") and got["a/y.txt"] == ("MIT", "") and got["a/z.txt"][0] == "CC-BY-NC-4.0"
+
+
+def test_ordinary_words_do_not_hide_a_notice(spark):
+    rows = [(f"{i}.txt", "project notes" + "\nReleased under the MIT License" * (i % 2)) for i in range(300)]
+    files = spark.createDataFrame([*rows, ("x.txt", "This project is released under the MIT License")], "path string, text string")
+    assert [r.license for r in file_licenses(files).where("path = 'x.txt'").collect()] == ["MIT"]
