@@ -87,6 +87,16 @@ def test_embeddings_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903))
 
 
+def test_links_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(6)
+    a, b = np.linalg.qr(rng.normal(size=(400, 64, 2)))[0].transpose(2, 0, 1)
+    cosine = rng.uniform(0.931, 0.96, (400, 1))
+    pairs = np.concatenate([a, cosine * a + np.sqrt(1 - cosine**2) * b])
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(pairs)]
+    got = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert got.where("n_links > 0").count() >= 0.98 * len(rows)
+
+
 def test_mix_meets_targets(documents):
     rows = mix_sources(documents).collect()
     for target in {r.target for r in rows}:
