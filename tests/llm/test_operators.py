@@ -187,3 +187,21 @@ def test_ordinary_words_do_not_hide_a_notice(spark):
     rows = [(f"{i}.txt", "project notes" + "\nReleased under the MIT License" * (i % 2)) for i in range(300)]
     files = spark.createDataFrame([*rows, ("x.txt", "This project is released under the MIT License")], "path string, text string")
     assert [r.license for r in file_licenses(files).where("path = 'x.txt'").collect()] == ["MIT"]
+
+
+def test_licenses_are_named_by_version_and_variant(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    texts = {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0": "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, "
+                   "either version 3 of the License, or\n(at your option) any later version.",
+        "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1",
+        "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007",
+        "BSD-2-Clause": bsd, "BSD-3-Clause": f"{bsd}\nNeither the name of the copyright holder nor the names of its\n"
+                                            "contributors may be used to endorse or promote products derived from\nthis software",
+        "ISC": "ISC License", "CC0-1.0": "Licensed under CC0 1.0",
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "LicenseRef-other": "Released under the Garden Tools License"}
+    files = spark.createDataFrame([(f"{name}.txt", text) for name, text in texts.items()], "path string, text string")
+    assert {r.path: r.license for r in file_licenses(files).collect()} == {f"{name}.txt": name for name in texts}
