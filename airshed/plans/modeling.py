@@ -31,7 +31,7 @@ from airshed.sources.payloads import array_daily_rows, array_hourly_rows
 from airshed.sources.tables import read_table
 from airshed.streaming.refresh import normalize_method
 
-PRESET = "quick"
+PRESET = "full"
 MC_DRAWS = 50
 
 
