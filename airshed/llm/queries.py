@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import quality
+from airshed.llm.clusters import centroid_digest, cluster_vectors, start_key
 from airshed.llm.lattice import embedding_groups
 from airshed.llm.mixing import mix_sources
 from airshed.llm.packing import document_pieces, pack_sequences
+from airshed.llm.passages import remove_repeated_passages
 from airshed.llm.repeats import remove_repeats
 from airshed.llm.simhash import simhash_groups
 from airshed.llm.templates import drop_recurring_lines
@@ -71,6 +73,19 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once repeated passages of 20 words are cut, as counts and a digest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return remove_repeated_passages(_table(spark, data_dir, "documents"), length=20).select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 40 centroids of every embedding of 64 components, after five rounds."""
+    clusters = cluster_vectors(_table(spark, data_dir, "embeddings"), start_key(F.col("vec_id"), seed=2))
+    return clusters.withColumn("centroid_sha256", centroid_digest(F.col("centroid"))).drop("centroid")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of the labelled documents, one in three of which is held out."""
     learnt = _held_out() == F.lit(False)
