@@ -17,6 +17,8 @@ BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
 # Rows of windows sent to Spark at a time.
 SLICE = 1 << 16
+# Windows compared within a task before they are shuffled.
+TOGETHER = 1 << 21
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -41,39 +43,70 @@ def window_hashes(words: list[bytes], length: int) -> np.ndarray:
     return (sums[length:] - sums[:-length]) * _powers(UNBASE, n)[:n - length + 1]
 
 
-def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every document's distinct windows.
+def _firsts(hashes: np.ndarray) -> np.ndarray:
+    """Places where a value stands for the first time, in order."""
+    return np.sort(np.unique(hashes, return_index=True)[1])
+
+
+def _shared(found: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
+    """Rows of windows of some documents, sorted by id.
 
-    Of the documents of a batch that share a window, only the first competes
-    for it with other batches (``settled`` is 0).  The others come later
-    for certain, so their rows are dealt by document, and a passage that very many
-    documents share makes no large group.
+    Of the documents that share a window, only the first competes for it
+    with the rest of the table.  In the others it comes later for certain, so a stretch of
+    such windows is one row: its first window, their number ``n`` and their
+    sum ``total``.
     """
+    hashes = np.concatenate([h for _, h in found])
+    owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(h) for _, h in found])
+    # Documents with the same id are neither before nor after each other.
+    group = np.cumsum([i > 0 and found[i][0] != found[i - 1][0] for i in range(len(found))])
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    later = group[owner] > group[owner[first]][which]
+    begins = later & (np.diff(owner, prepend=-1) != 0) | (np.diff(later.astype(np.int8), prepend=0) == 1)
+    at = np.flatnonzero(begins | ~later)
+    run = begins[at]
+    size = np.diff(at, append=len(hashes))
+    total = np.add.reduceat(hashes, at) if len(at) else hashes
+    ids = pa.array([i for i, _ in found], pa.int64()).take(pa.array(owner[at]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(hashes[at].view(np.int64)), ids, pa.array(size, pa.int64(), mask=~run),
+         pa.array(total.view(np.int64), mask=~run)], ["window", "doc_id", "n", "total"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every document's distinct windows, a bounded number of them at a time."""
+    def flush() -> Iterator[pa.RecordBatch]:
+        rows = _shared(sorted(found, key=lambda d: (d[0] is None, d[0] or 0)))
+        for at in range(0, rows.num_rows, SLICE):
+            yield rows.slice(at, SLICE)
+
+    found, held = [], 0
     for batch in batches:
-        ids, texts = batch["doc_id"], batch["text"]
-        order = ids.is_valid().to_numpy(zero_copy_only=False)
-        rank = np.lexsort([ids.fill_null(0).to_numpy(zero_copy_only=False), ~order])
-        found = [np.unique(window_hashes((texts[int(i)].as_py() or "").encode().split(), length)) for i in rank]
-        hashes = np.concatenate([*found, np.empty(0, np.uint64)])
-        owner = np.repeat(np.arange(len(rank)), [len(x) for x in found])
-        named = ids.take(pa.array(rank))
-        # Documents with the same id are neither before nor after each other.
-        group = np.concatenate([[0], np.cumsum([a != b for a, b in zip(named[1:].to_pylist(), named[:-1].to_pylist())])])
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        later = group[owner] > group[owner[first]][which] if len(hashes) else np.empty(0, bool)
-        settled = np.where(later, owner + 1, 0).astype(np.int32)
-        columns = [pa.array(hashes.view(np.int64)), named.take(pa.array(owner)), pa.array(settled)]
-        out = pa.RecordBatch.from_arrays(columns, ["window", "doc_id", "settled"])
-        for at in range(0, out.num_rows, SLICE):
-            yield out.slice(at, SLICE)
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            hashes = window_hashes((text.as_py() or "").encode().split(), length)
+            if len(hashes):
+                found.append((doc_id.as_py(), hashes[_firsts(hashes)]))
+                held += len(hashes)
+            if held >= TOGETHER:
+                yield from flush()
+                found, held = [], 0
+    if found:
+        yield from flush()
 
 
 def earlier_windows(documents: DataFrame, length: int) -> DataFrame:
-    """Pairs of ``doc_id`` and ``window`` where a document with a smaller id has that window too."""
-    rows = documents.mapInArrow(partial(_windows, length=length), "window long, doc_id long, settled int")
-    first = F.min("doc_id").over(Window.partitionBy("window", "settled"))
+    """Windows that a document with a smaller id has too, per ``doc_id``.
+
+    ``windows`` holds single ones, ``runs`` stretches of a document's distinct windows.
+    """
+    rows = documents.mapInArrow(partial(_windows, length=length), "window long, doc_id long, n long, total long")
+    # Stretches are settled; dealt by document, a passage that very many share makes no large group.
+    same = Window.partitionBy("window", F.when(F.col("n").isNotNull(), F.coalesce("doc_id", F.lit(0))))
+    first = F.min("doc_id").over(same)
     later = F.coalesce(F.col("doc_id") > first, F.col("doc_id").isNull() & first.isNotNull())
-    return rows.withColumn("later", (F.col("settled") > 0) | later).where("later").select("doc_id", "window")
+    return rows.withColumn("later", later).where("later or n is not null").groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("n").isNull(), F.col("window"))).alias("windows"),
+        F.collect_list(F.when(F.col("n").isNotNull(), F.struct("window", "n", "total"))).alias("runs"))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,18 +117,33 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], data], ["doc_id", "data"])
 
 
+def _given(values: np.ndarray, windows: pa.ListScalar, runs: pa.ListScalar) -> np.ndarray:
+    """Which of a document's distinct windows ``earlier_windows`` names."""
+    given = np.isin(values, windows.values.to_numpy().view(np.uint64))
+    start, n, total = (runs.values.field(c).to_numpy() for c in ("window", "n", "total"))
+    if len(start) and len(values):
+        order = np.argsort(values)
+        at = order[np.minimum(np.searchsorted(values, start.view(np.uint64), sorter=order), len(values) - 1)]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+        end = np.minimum(at + n, len(values))
+        # A stretch of another text with the same id does not add up.
+        own = sums[end] - sums[at] == total.view(np.uint64)
+        change = np.bincount(at[own], minlength=len(sums)) - np.bincount(end[own], minlength=len(sums))
+        given |= np.cumsum(change)[:-1] > 0
+    return given
+
+
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Drop the words under a window that is given, or that the document had before."""
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         kept, spans, sizes = [], [], []
-        for data, given in zip(batch["data"], batch["windows"]):
+        for data, windows, runs in zip(batch["data"], batch["windows"], batch["runs"]):
             words = unpack(data.as_py()).split()
             hashes = window_hashes(words, length)
+            first = _firsts(hashes)
             again = np.ones(len(hashes), bool)
-            again[np.unique(hashes, return_index=True)[1]] = False
-            if given.is_valid:
-                again |= np.isin(hashes, given.values.to_numpy().view(np.uint64))
+            again[first] = _given(hashes[first], windows, runs) if windows.is_valid else False
             change = np.zeros(len(words) + 1, np.int64)
             change[:len(again)] += again
             change[length:length + len(again)] -= again
@@ -124,8 +172,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20) -> DataFram
     Two different passages are taken for one with a chance of 2^-64.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    windows = earlier_windows(texts, length).groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
+    windows = earlier_windows(texts, length)
     packed = texts.mapInArrow(_pack, "doc_id long, data binary")
     joined = packed.join(windows.withColumnRenamed("doc_id", "named"), F.col("doc_id").eqNullSafe(F.col("named")), "left")
-    return joined.select("doc_id", "data", "windows").mapInArrow(
+    return joined.select("doc_id", "data", "windows", "runs").mapInArrow(
         partial(_cut, length=length), "doc_id long, kept string, n_words long, spans array<struct<start:long,end:long>>")
