@@ -2,7 +2,7 @@
 
 Fitting uses iterative parameter mixing (McDonald, Hall and Mann, 2010): every
 epoch the current weights are broadcast, each partition runs one pass of
-minibatch Adam over its own windows in ``mapInPandas``, and the new weights
+minibatch Adam over its own windows in ``mapInPandas``, a bounded group at a time, and the new weights
 are averaged by row count with a Spark aggregate (one row per weight index),
 so the driver only ever holds the 31,880 parameters.  Validation loss on the
 calibration windows is another aggregate; training stops after ``patience``
@@ -72,19 +72,35 @@ def _labels(series: pd.Series) -> np.ndarray:
     return np.array([[np.nan if v is None else v for v in row] for row in series], dtype=float)
 
 
+# Windows trained on at a time within a partition.
+GROUP = 1 << 14
+
+
+def _groups(frames):
+    """The frames of a partition, joined up to about ``GROUP`` rows."""
+    held, n = [], 0
+    for frame in frames:
+        if len(frame):
+            held.append(frame)
+            n += len(frame)
+        if n >= GROUP:
+            yield pd.concat(held, ignore_index=True)
+            held, n = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _train_partitions(weights_bc, seed: int, batch: int, lr: float):
-    def run(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        x = _stack(pdf["window"], lstm.INPUTS)
-        y = _labels(pdf["label"])
-        part_seed = seed + zlib.crc32(str(pdf["_key"].iloc[0]).encode("utf-8"))
-        w, loss, n = lstm.train_pass(weights_bc.value, x, y, part_seed, batch=batch, lr=lr)
-        yield pd.DataFrame({"w": [w.tolist()], "loss": [loss], "n": [n]})
+    """One pass over a partition; yields its weights times its rows, then its loss and rows."""
+    def run(frames):
+        weights, loss, rows = weights_bc.value, 0.0, 0
+        for pdf in _groups(frames):
+            part_seed = seed + zlib.crc32(str(pdf["_key"].iloc[0]).encode("utf-8"))
+            weights, lost, n = lstm.train_pass(weights, _stack(pdf["window"], lstm.INPUTS), _labels(pdf["label"]),
+                                               part_seed, batch=batch, lr=lr)
+            loss, rows = loss + lost, rows + n
+        if rows:
+            yield pd.DataFrame({"i": np.arange(len(weights) + 2), "v": np.append(weights * rows, [loss, rows])})
     return run
 
 
@@ -117,19 +133,14 @@ def fit_encoder(windows: DataFrame, config: EncoderConfig | None = None) -> Enco
     history = []
     for epoch in range(1, config.epochs + 1):
         bc = spark.sparkContext.broadcast(weights)
-        parts = materialize(fit_rows.mapInPandas(
-            _train_partitions(bc, config.seed + epoch * 7919, config.batch, config.learning_rate),
-            "w array<double>, loss double, n long"))
-        mixed = (parts.select(F.posexplode("w").alias("i", "v"), "n")
-                 .groupBy("i").agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v")))
-        totals = parts.agg(F.sum("loss").alias("loss"), F.sum("n").alias("n")).first()
-        if not totals or not totals["n"]:
-            bc.destroy()
-            break
-        got = mixed.orderBy("i").toPandas()
-        weights = got["v"].to_numpy(dtype=float)
+        parts = fit_rows.mapInPandas(
+            _train_partitions(bc, config.seed + epoch * 7919, config.batch, config.learning_rate), "i int, v double")
+        got = parts.groupBy("i").agg(F.sum("v").alias("v")).toPandas().sort_values("i")["v"].to_numpy()
         bc.destroy()
-        train_loss = float(totals["loss"]) / float(totals["n"])
+        if not len(got):
+            break
+        weights, (loss, n) = got[:-2] / got[-1], got[-2:]
+        train_loss = float(loss / n)
         vbc = spark.sparkContext.broadcast(weights)
         v = val_rows.mapInPandas(_eval_loss(vbc), "sse double, cells long").agg(
             F.sum("sse").alias("sse"), F.sum("cells").alias("cells")).first()

@@ -1,26 +1,25 @@
 """The hybrid forecaster: scalers, encoder, trees per target, quantiles and widths.
 
-``fit_forecaster`` runs the whole training chain as Spark jobs over one
-training table and keeps only parameters and MLlib models on the driver.
-Fitted forecasters are memoized per data folder, state of its files and preset, so
-several jobs in one session share one fit until new data lands.  ``save_bundle``/``load_bundle`` store one as a
-versioned folder: MLlib model directories, Parquet tables for the encoder
-weights, scalers and widths, and a JSON manifest with the feature names.
+``training`` gives the training data of a folder and fits each part of the forecaster on
+first use, so a job waits only for the parts that it needs.  Fitted parts are kept per data
+folder and state of its files, so the jobs of one session share them until new data lands.
+``save_bundle`` and ``load_bundle`` store a forecaster as Parquet tables.
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions import non_negative, pm_guardrail, seasonal_bias
+from airshed.models.boosting import Forest
 from airshed.models.encoder import IMPUTE_SCALED, EncoderConfig, embed, fit_encoder
-from airshed.models.trees import PRESETS, QuantileModel, fit_gbt, fit_quantile, predict
+from airshed.models.trees import PLAIN, Model, chained_models, fit_forests, predictions, quantile_model, unpack
 from airshed.operators.features import scaler_params
 from airshed.operators.quantiles import exact_percentile
 from airshed.plans.dataset import feature_rows, fit_scalers, split_table, training_table, windows_from
@@ -30,7 +29,8 @@ from airshed.session import materialize
 from airshed.sources.tables import read_table
 
 QUANTILE_ALPHAS = [0.05, 0.5, 0.95]
-BUNDLE_VERSION = 1
+BUNDLE_VERSION = 2
+GROUPS = ("chained", "plain", "own_excluded", "quantile")
 
 
 def label_col(target: str) -> str:
@@ -38,21 +38,99 @@ def label_col(target: str) -> str:
     return f"{target}_log" if target in PM_TARGETS else target
 
 
+def quantile_name(target: str, alpha: float) -> str:
+    return f"{target}/{alpha}"
+
+
+def group_models(group: str) -> dict[str, Model]:
+    """What is fitted for a group of trees, by target (and quantile).
+
+    ``own_excluded`` trees of weather targets do not see the target's own same-day value.
+    """
+    labels = {t: label_col(t) for t in TARGETS}
+    chained = chained_models(labels)
+    if group == "chained":
+        return chained
+    if group == "plain":
+        return {t: Model(labels[t], PLAIN) for t in TARGETS}
+    if group == "own_excluded":
+        return {t: Model(labels[t], chained[t].settings, MODEL_FEATURES.index(t)) for t in WEATHER_TARGETS}
+    return {quantile_name(t, a): quantile_model(labels[t], a) for t in PM_TARGETS for a in QUANTILE_ALPHAS}
+
+
 @dataclass
 class Forecaster:
-    preset: str
+    """Fitted parameters; ``forests`` holds the trees of each group by name."""
+
     scalers: dict
-    encoder: np.ndarray | None
+    encoder: np.ndarray | None = None
     history: list = field(default_factory=list)
-    chained: dict = field(default_factory=dict)
-    plain: dict = field(default_factory=dict)
-    own_excluded: dict = field(default_factory=dict)
-    quantile: dict = field(default_factory=dict)
+    forests: dict[str, dict[str, Forest]] = field(default_factory=dict)
     widths: dict = field(default_factory=dict)
-    counts: dict = field(default_factory=dict)
 
 
-_FITTED: dict[tuple, tuple[Forecaster, DataFrame]] = {}
+class Training:
+    """The training table cut into windows and features, and the forecaster fitted to it."""
+
+    def __init__(self, dataset: DataFrame, config: EncoderConfig | None = None):
+        self.split = materialize(split_table(dataset))
+        self.config = config or EncoderConfig()
+        self.forecaster = Forecaster(scaler_params(fit_scalers(self.split)))
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        return windows_from(self.split, self.forecaster.scalers)
+
+    @cached_property
+    def plain(self) -> DataFrame:
+        """Rows that end a window with their 17 plain ``features``."""
+        return materialize(feature_rows(self.split).where(F.col("window_index") >= 1))
+
+    @cached_property
+    def hybrid(self) -> DataFrame:
+        """Rows that end a window with all 49 ``features``: the window's embedding first."""
+        emb = embed(self.windows.select("station_id", "date", "window"), self.encoder(), impute=IMPUTE_SCALED)
+        return materialize(self.plain.join(emb.select("station_id", "date", "embedding"), ["station_id", "date"]).withColumn(
+            "features", F.concat(F.transform("embedding", lambda v: v.cast("double")), F.col("features"))))
+
+    def encoder(self) -> np.ndarray:
+        fc = self.forecaster
+        if fc.encoder is None:
+            fit = fit_encoder(self.windows, self.config)
+            fc.encoder, fc.history = fit.weights, fit.history
+        return fc.encoder
+
+    def forests(self, *groups: str) -> dict[str, Forest]:
+        """The trees of a group by name.  Groups that are missing are fitted together in one job."""
+        done = self.forecaster.forests
+        for table, names in (("plain", {"plain"}), ("hybrid", {"chained", "own_excluded", "quantile"})):
+            missing = [g for g in groups if g in names and g not in done]
+            if missing:
+                models = {(g, n): m for g in missing for n, m in group_models(g).items()}
+                fitted = fit_forests(getattr(self, table).where("split = 'train'"), "features", models)
+                for g in missing:
+                    done[g] = {n: f for (found, n), f in fitted.items() if found == g}
+        return done[groups[0]]
+
+    def widths(self) -> dict:
+        """Conformal half-widths of the PM models: the 0.9 quantile of errors on calibration rows, and their number."""
+        fc = self.forecaster
+        if not fc.widths:
+            scored = score_targets(self.hybrid.where("calib"), self.forests("chained"), raw=True)
+            scores = scored.select(F.stack(F.lit(2), *[x for t in PM_TARGETS for x in (
+                F.lit(t), F.abs(F.col(t) - F.col(f"pred_{t}")))]).alias("target", "score")).where("score is not null")
+            fc.widths = {r["target"]: (r["width"], r["n"])
+                         for r in exact_percentile(scores, "target", "score", 0.9, name="width").collect()}
+        return fc.widths
+
+    def complete(self) -> Forecaster:
+        """The forecaster with all parts that serving needs."""
+        self.forests("chained", "plain", "quantile")
+        self.widths()
+        return self.forecaster
+
+
+_TRAINED: dict[tuple, Training] = {}
 
 
 def data_version(spark: SparkSession, data_dir: str) -> tuple:
@@ -64,77 +142,38 @@ def data_version(spark: SparkSession, data_dir: str) -> tuple:
         for name in ("stations", "air_readings", "param_payloads"))
 
 
-def hybrid_features(feats: DataFrame, embedded: DataFrame) -> DataFrame:
-    """Join each target day's embedding to its 17 plain features (49 in order)."""
-    emb = embedded.select("station_id", "date", "embedding")
-    return feats.join(emb, ["station_id", "date"], "left").withColumn(
-        "features49", F.when(F.col("embedding").isNotNull(),
-                             F.concat(F.transform("embedding", lambda v: v.cast("double")), F.col("features"))))
-
-
-def model_table(spark: SparkSession, data_dir: str, forecaster: Forecaster | None = None,
-                config: EncoderConfig | None = None):
-    """Split table, windows and the feature table of one data folder."""
-    split = materialize(split_table(training_table(spark, data_dir)))
-    params = forecaster.scalers if forecaster else scaler_params(fit_scalers(split))
-    windows = windows_from(split, params)
-    feats = feature_rows(split).where(F.col("window_index") >= 1)
-    return split, params, windows, feats
-
-
-def fit_forecaster(spark: SparkSession, data_dir: str, preset: str = "quick",
-                   epochs: int | None = None) -> tuple[Forecaster, DataFrame]:
-    """Fit (or reuse) the forecaster of one data folder; returns it and its feature table."""
-    key = (data_dir, preset, data_version(spark, data_dir))
-    if key in _FITTED:
-        return _FITTED[key]
-    trees, plain_settings, q = PRESETS[preset]
-    config = EncoderConfig(epochs=epochs or (50 if preset == "full" else 4))
-    split, params, windows, feats = model_table(spark, data_dir, config=config)
-    enc = fit_encoder(windows, config)
-    embedded = embed(windows.select("station_id", "date", "window"), enc.weights, impute=IMPUTE_SCALED)
-    table = materialize(hybrid_features(feats, embedded))
-    train = table.where(F.col("split") == "train")
-    hybrid_train = train.where(F.col("features49").isNotNull()).withColumn("features", F.col("features49"))
-    fc = Forecaster(preset=preset, scalers=params, encoder=enc.weights, history=enc.history)
-    for t in TARGETS:
-        settings = trees.get(t, trees["default"])
-        fc.chained[t] = fit_gbt(hybrid_train, label_col(t), settings)
-        fc.plain[t] = fit_gbt(train, label_col(t), plain_settings)
-    for t in PM_TARGETS:
-        for a in QUANTILE_ALPHAS:
-            fc.quantile[(t, a)] = fit_quantile(hybrid_train, label_col(t), a, q["rounds"], q["rate"], q["depth"])
-    fc.counts = {"train_rows": train.count(), "hybrid_train_rows": hybrid_train.count()}
-    # conformal widths from the chained PM models on calibration rows (real units)
-    calib = table.where(F.col("calib") & F.col("features49").isNotNull()).withColumn("features", F.col("features49"))
-    scored = score_chained(fc, calib, raw=True)
-    scores = scored.select(F.stack(F.lit(2), *[x for t in PM_TARGETS for x in (
-        F.lit(t), F.abs(F.col(t) - F.col(f"pred_{t}")))]).alias("target", "score"))
-    for row in exact_percentile(scores, "target", "score", 0.9, name="width").collect():
-        fc.widths[row["target"]] = (row["width"], row["n"])
-    _FITTED[key] = (fc, table)
-    return fc, table
-
-
-def score_chained(fc: Forecaster, rows: DataFrame, raw: bool = False, prefix: str = "pred_",
-                  models: dict | None = None, offset: bool = True) -> DataFrame:
+def training(spark: SparkSession, data_dir: str) -> Training:
+    """The training data of a folder, with what was fitted to it in this session."""
+    key = (spark.sparkContext.applicationId, data_dir, data_version(spark, data_dir))
+    if key not in _TRAINED:
+        _TRAINED[key] = Training(training_table(spark, data_dir))
+    return _TRAINED[key]
+
+
+def with_predictions(rows: DataFrame, forests: dict[str, Forest], prefix: str = "pred_") -> DataFrame:
+    """Add what each forest predicts from ``features``, as fitted, as ``<prefix><name>``."""
+    names = list(forests)
+    scored = rows.withColumn("_scores", predictions(rows, "features", [forests[n] for n in names]))
+    return scored.withColumns({f"{prefix}{n}": F.col("_scores")[i] for i, n in enumerate(names)}).drop("_scores")
+
+
+def score_targets(rows: DataFrame, forests: dict[str, Forest], raw: bool = False, prefix: str = "pred_",
+                  offset: bool = True) -> DataFrame:
     """Predict every target that has a model.
 
     PM returns to real units; unless ``raw``, the winter offset is added to PM
     (if ``offset``) and every non-negative target is clamped at 0 (temperatures never).
     """
-    models = fc.chained if models is None else models
-    out = rows
-    for t, model in models.items():
-        out = predict(model, out, f"_{prefix}{t}")
-        value = F.expm1(F.col(f"_{prefix}{t}")) if t in PM_TARGETS else F.col(f"_{prefix}{t}")
+    values = {}
+    for t in forests:
+        value = F.expm1(F.col(f"{prefix}{t}")) if t in PM_TARGETS else F.col(f"{prefix}{t}")
         if not raw:
             if offset and t in PM_TARGETS:
                 value = value + seasonal_bias(F.col("date"))
             if t in NON_NEGATIVE_TARGETS:
                 value = non_negative(value)
-        out = out.withColumn(f"{prefix}{t}", value).drop(f"_{prefix}{t}")
-    return out
+        values[f"{prefix}{t}"] = value
+    return with_predictions(rows, forests, prefix).withColumns(values)
 
 
 def guard(df: DataFrame, prefix: str = "pred_") -> DataFrame:
@@ -145,76 +184,35 @@ def guard(df: DataFrame, prefix: str = "pred_") -> DataFrame:
     return df.withColumn(f"{prefix}pm2_5", pm_guardrail(F.col(f"{prefix}pm2_5"), F.col(f"{prefix}pm10")))
 
 
-def fit_without_own_target(fc: Forecaster, table: DataFrame) -> dict:
-    """Trees for the weather targets whose features leave out the target's own same-day value."""
-    if fc.own_excluded:
-        return fc.own_excluded
-    trees, _, _ = PRESETS[fc.preset]
-    train = table.where((F.col("split") == "train") & F.col("features49").isNotNull())
-    for t in WEATHER_TARGETS:
-        drop = MODEL_FEATURES.index(t)
-        rows = train.withColumn("features", F.filter("features49", lambda v, i: i != drop))
-        fc.own_excluded[t] = fit_gbt(rows, label_col(t), trees.get(t, trees["default"]))
-    return fc.own_excluded
-
-
 # ------------------------------------------------------------------ bundles
 
 def save_bundle(fc: Forecaster, spark: SparkSession, path: str) -> dict:
-    """Write the forecaster under ``path``; returns the manifest."""
-    manifest = {"version": BUNDLE_VERSION, "preset": fc.preset, "features": MODEL_FEATURES,
-                "plain_features": PLAIN_FEATURES, "targets": TARGETS, "weather": WEATHER,
-                "parts": {}}
-    rows = [(k, f, lo, rng) for (k, f), (lo, rng) in fc.scalers.items()]
-    spark.createDataFrame(rows, "kind string, feature string, lo double, range double").write.mode(
-        "overwrite").parquet(f"{path}/scalers")
-    manifest["parts"]["scalers"] = len(rows)
-    if fc.encoder is not None:
-        spark.createDataFrame([(i, float(v)) for i, v in enumerate(fc.encoder)], "i int, w double").write.mode(
-            "overwrite").parquet(f"{path}/encoder")
-        manifest["parts"]["encoder"] = int(fc.encoder.size)
-    for group, models in (("chained", fc.chained), ("plain", fc.plain), ("own_excluded", fc.own_excluded)):
-        for t, m in models.items():
-            m.write().overwrite().save(f"{path}/{group}/{t}")
-        manifest["parts"][group] = sorted(models)
-    qparts = []
-    for (t, a), qm in fc.quantile.items():
-        name = f"{t}_{a}"
-        for i, (tree, values) in enumerate(qm.rounds):
-            tree.write().overwrite().save(f"{path}/quantile/{name}/tree_{i}")
-        qparts.append({"target": t, "alpha": a, "base": qm.base, "rate": qm.rate,
-                       "leaves": [{str(k): v for k, v in values.items()} for _, values in qm.rounds]})
-    manifest["parts"]["quantile"] = qparts
-    wrows = [(t, w, n) for t, (w, n) in fc.widths.items()]
-    spark.createDataFrame(wrows, "target string, width double, n long").write.mode("overwrite").parquet(
-        f"{path}/conformal_widths")
-    manifest["parts"]["conformal_widths"] = len(wrows)
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").write.mode("overwrite").text(
-        f"{path}/manifest")
+    """Write the forecaster under the new folder ``path``; returns the manifest, which is written last."""
+    scalers = [(k, f, lo, rng) for (k, f), (lo, rng) in fc.scalers.items()]
+    spark.createDataFrame(scalers, "kind string, feature string, lo double, range double").write.parquet(f"{path}/scalers")
+    weights = [] if fc.encoder is None else fc.encoder.tolist()
+    spark.createDataFrame(list(enumerate(weights)), "i int, w double").write.parquet(f"{path}/encoder")
+    trees = [(g, n, int(np.log2(f.value.shape[1])), f.base, f.feature.tobytes(), f.threshold.tobytes(), f.value.tobytes())
+             for g, forests in fc.forests.items() for n, f in forests.items()]
+    spark.createDataFrame(trees, "group string, name string, depth int, base double, feature binary, threshold binary, "
+                                 "value binary").write.parquet(f"{path}/trees")
+    widths = [(t, w, n) for t, (w, n) in fc.widths.items()]
+    spark.createDataFrame(widths, "target string, width double, n long").write.parquet(f"{path}/conformal_widths")
+    manifest = {"version": BUNDLE_VERSION, "features": MODEL_FEATURES, "plain_features": PLAIN_FEATURES,
+                "targets": TARGETS, "weather": WEATHER}
+    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").write.text(f"{path}/manifest")
     return manifest
 
 
 def load_bundle(spark: SparkSession, path: str) -> Forecaster:
-    """Read a bundle written by ``save_bundle``; a missing part is skipped."""
+    """Read a bundle written by ``save_bundle``; it must have been made for the same features."""
     manifest = json.loads(spark.read.text(f"{path}/manifest").first()[0])
-    parts = manifest["parts"]
+    if manifest["features"] != MODEL_FEATURES:
+        raise ValueError(f"the models in {path} expect other features")
     scalers = {(r["kind"], r["feature"]): (r["lo"], r["range"]) for r in spark.read.parquet(f"{path}/scalers").collect()}
-    encoder = None
-    if "encoder" in parts:
-        w = spark.read.parquet(f"{path}/encoder").orderBy("i").toPandas()["w"].to_numpy(dtype=float)
-        encoder = w
-    fc = Forecaster(preset=manifest["preset"], scalers=scalers, encoder=encoder)
-    for group in ("chained", "plain", "own_excluded"):
-        for t in parts.get(group, []):
-            getattr(fc, group)[t] = GBTRegressionModel.load(f"{path}/{group}/{t}")
-    for q in parts.get("quantile", []):
-        name = f"{q['target']}_{q['alpha']}"
-        rounds = []
-        for i, leaves in enumerate(q["leaves"]):
-            tree = DecisionTreeRegressionModel.load(f"{path}/quantile/{name}/tree_{i}")
-            rounds.append((tree, {float(k): v for k, v in leaves.items()}))
-        fc.quantile[(q["target"], q["alpha"])] = QuantileModel(q["alpha"], q["base"], q["rate"], rounds)
-    if "conformal_widths" in parts:
-        for r in spark.read.parquet(f"{path}/conformal_widths").collect():
-            fc.widths[r["target"]] = (r["width"], r["n"])
+    weights = [r["w"] for r in spark.read.parquet(f"{path}/encoder").orderBy("i").collect()]
+    fc = Forecaster(scalers, np.array(weights) if weights else None)
+    for r in spark.read.parquet(f"{path}/trees").collect():
+        fc.forests.setdefault(r["group"], {})[r["name"]] = unpack(r, r["depth"])
+    fc.widths = {r["target"]: (r["width"], r["n"]) for r in spark.read.parquet(f"{path}/conformal_widths").collect()}
     return fc

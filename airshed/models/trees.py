@@ -1,110 +1,129 @@
-"""Boosted trees per target (MLlib), and pinball-loss boosting for quantiles."""
+"""Boosted trees per target and quantile: settings, training in one Spark job, and scoring."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.session import materialize
+from airshed.models.boosting import BINS, Boosting, Forest, bin_features, fit_block, merge
 
-# Full per-target settings of the chained trees: trees, learning rate,
-# depth, row subsample and minimum rows per leaf.  Other targets share "default".
-FULL_TREES = {
-    "pm2_5": {"maxIter": 600, "stepSize": 0.03, "maxDepth": 5, "subsamplingRate": 0.8, "minInstancesPerNode": 3},
-    "pm10": {"maxIter": 500, "stepSize": 0.04, "maxDepth": 6, "subsamplingRate": 0.85, "minInstancesPerNode": 2},
-    "wind_speed": {"maxIter": 350, "stepSize": 0.06, "maxDepth": 4, "subsamplingRate": 0.9, "minInstancesPerNode": 1},
-    "default": {"maxIter": 200, "stepSize": 0.05, "maxDepth": 6, "subsamplingRate": 0.9, "minInstancesPerNode": 1},
+# Settings of the chained trees; other targets share "default".
+CHAINED = {
+    "pm2_5": Boosting(trees=600, rate=0.03, depth=5, rows=0.8, columns=0.8, least=3, gain=0.2, l1=0.5, l2=1.2),
+    "pm10": Boosting(trees=500, rate=0.04, depth=6, rows=0.85, columns=0.85, least=2, gain=0.15, l1=0.3, l2=1.0),
+    "wind_speed": Boosting(trees=350, rate=0.06, depth=4, rows=0.9, columns=0.9, least=1, gain=0.05, l1=0.1, l2=0.8),
+    "default": Boosting(trees=200, rate=0.05, depth=6, rows=0.9, columns=0.9),
 }
-# Baseline trees without embeddings: 100 trees of depth 5.
-FULL_PLAIN = {"maxIter": 100, "maxDepth": 5}
-# Quantile models: 500 rounds at rate 0.05, depth 6.
-FULL_QUANTILE = {"rounds": 500, "rate": 0.05, "depth": 6}
-
-# A light preset for quick runs and tests: same model family, fewer and shallower trees.
-QUICK_TREES = {"default": {"maxIter": 12, "stepSize": 0.2, "maxDepth": 4, "subsamplingRate": 0.9,
-                           "minInstancesPerNode": 2}}
-QUICK_PLAIN = {"maxIter": 12, "stepSize": 0.2, "maxDepth": 4}
-QUICK_QUANTILE = {"rounds": 4, "rate": 1.0, "depth": 3}
-
-PRESETS = {
-    "full": (FULL_TREES, FULL_PLAIN, FULL_QUANTILE),
-    "quick": (QUICK_TREES, QUICK_PLAIN, QUICK_QUANTILE),
-}
-
+# Baseline trees without embeddings.
+PLAIN = Boosting(trees=100, rate=0.3, depth=5)
+# Leaves of quantile models hold at least 20 rows, so that a twentieth of them is a row.
+QUANTILE = Boosting(trees=500, rate=0.05, depth=6, least=20)
 
-def as_vector(features: Column) -> Column:
-    """Feature array to an MLlib vector; unknown cells become 0."""
-    return array_to_vector(F.transform(features, lambda v: F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0))))
+# A block of training rows is boosted in one task.  More rows make more blocks, whose
+# predictions are averaged; beyond all blocks a fixed sample of rows is trained on.
+BLOCK_ROWS = 50_000
+MAX_BLOCKS = 16
 
 
-def fit_gbt(train: DataFrame, label: str, settings: dict, seed: int = 42):
-    """One squared-error boosted model; rows with an unknown label are left out."""
-    rows = train.where(F.col(label).isNotNull() & ~F.isnan(F.col(label))).select(
-        as_vector(F.col("features")).alias("fvec"), F.col(label).alias("label"))
-    gbt = GBTRegressor(featuresCol="fvec", labelCol="label", seed=seed, **settings)
-    return gbt.fit(rows)
+@dataclass(frozen=True)
+class Model:
+    """A model to fit: its label column, settings and a feature that it must not use."""
 
+    label: str
+    settings: Boosting
+    without: int | None = None
 
-def predict(model, df: DataFrame, out: str) -> DataFrame:
-    model = model.copy()
-    model.setFeaturesCol("fvec").setPredictionCol(out)
-    scored = model.transform(df.withColumn("fvec", as_vector(F.col("features"))))
-    return scored.drop("fvec")
 
+def feature_cuts(rows: DataFrame, features: str) -> list[np.ndarray]:
+    """Cuts that part the known values of each feature in bins of about equal size."""
+    shares = [i / BINS for i in range(1, BINS)]
+    cells = rows.select(F.posexplode(features).alias("i", "x")).where("x is not null and not isnan(x)")
+    found = {r["i"]: np.unique(r["cuts"]) for r in cells.groupBy("i").agg(
+        F.percentile_approx("x", shares, 10_000).alias("cuts")).collect()}
+    width = rows.select(F.max(F.size(features))).first()[0] or 0
+    return [found.get(i, np.empty(0)) for i in range(width)]
 
-@dataclass
-class QuantileModel:
-    alpha: float
-    base: float
-    rate: float
-    rounds: list  # (DecisionTreeRegressionModel, {leaf: value})
 
-    def score(self, df: DataFrame, out: str) -> DataFrame:
-        """Add the fitted quantile (in label units) as ``out``."""
-        cur = df.withColumn("fvec", as_vector(F.col("features"))).withColumn(out, F.lit(self.base))
-        for i, (tree, values) in enumerate(self.rounds):
-            t = tree.copy()
-            t.setFeaturesCol("fvec").setLeafCol(f"_leaf{i}").setPredictionCol(f"_p{i}")
-            lookup = F.create_map(*[x for k, v in values.items() for x in (F.lit(float(k)), F.lit(float(v)))])
-            cur = (t.transform(cur)
-                   .withColumn(out, F.col(out) + F.lit(self.rate) * F.coalesce(lookup[F.col(f"_leaf{i}")], F.lit(0.0)))
-                   .drop(f"_leaf{i}", f"_p{i}"))
-        return cur.drop("fvec")
+def _matrix(series: pd.Series) -> np.ndarray:
+    return np.array([[np.nan if v is None else v for v in row] for row in series], float)
 
 
-def fit_quantile(train: DataFrame, label: str, alpha: float, rounds: int, rate: float, depth: int,
-                 seed: int = 42) -> QuantileModel:
-    """Gradient boosting on the pinball loss (Friedman, 2001).
+def fit_forests(rows: DataFrame, features: str, models: dict[str, Model], seed: int = 42) -> dict[str, Forest]:
+    """Fit all ``models`` on the feature array ``features`` of ``rows`` in one job.
 
-    Each round fits a regression tree to the loss gradient ``alpha - 1[y < F]``
-    and sets every leaf to the ``alpha`` quantile of its residuals, computed
-    with a Spark aggregate per leaf (at most 2^depth leaves, kept as
-    parameters).  The working table is checkpointed every round.
+    ``rows`` has ``station_id`` and ``date``, which name a row.  Features are binned once, and each model and block of
+    rows is boosted in a task of its own, so a lost executor costs only its
+    models.  Rows without a label are left out of that model; one without any rows is not fitted.
     """
-    rows = train.where(F.col(label).isNotNull() & ~F.isnan(F.col(label))).select(
-        as_vector(F.col("features")).alias("fvec"), F.col(label).alias("y"))
-    rows = materialize(rows)
-    base = rows.agg(F.percentile_approx("y", alpha, 10000)).first()[0]
-    cur = materialize(rows.withColumn("F", F.lit(float(base))))
-    fitted = []
-    for r in range(rounds):
-        grad = cur.withColumn("g", F.lit(alpha) - F.when(F.col("y") < F.col("F"), 1.0).otherwise(0.0))
-        tree = DecisionTreeRegressor(featuresCol="fvec", labelCol="g", maxDepth=depth, seed=seed + r,
-                                     leafCol="leaf", predictionCol="_gp").fit(grad)
-        leaves = tree.transform(cur)
-        values = {row["leaf"]: row["v"] for row in leaves.groupBy("leaf").agg(
-            F.percentile_approx(F.col("y") - F.col("F"), alpha, 10000).alias("v")).collect()}
-        lookup = F.create_map(*[x for k, v in values.items() for x in (F.lit(float(k)), F.lit(float(v)))])
-        nxt = leaves.withColumn("F", F.col("F") + F.lit(rate) * lookup[F.col("leaf")]).select("fvec", "y", "F")
-        previous = cur
-        cur = materialize(nxt)
-        previous.unpersist()
-        tree.setLeafCol("")
-        fitted.append((tree, values))
-    cur.unpersist()
-    rows.unpersist()
-    return QuantileModel(alpha=alpha, base=float(base), rate=rate, rounds=fitted)
+    cuts = feature_cuts(rows, features)
+    n = rows.count()
+    blocks = max(1, min(MAX_BLOCKS, -(-n // BLOCK_ROWS)))
+    spread = max(blocks, -(-n // BLOCK_ROWS))
+    names = sorted(models)
+
+    @F.pandas_udf("binary")
+    def binned(series: pd.Series) -> pd.Series:
+        return pd.Series([r.tobytes() for r in bin_features(_matrix(series), cuts)] if len(series) else [])
+
+    def boost(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("row", kind="stable")
+        model = models[names[frame["model"].iloc[0]]]
+        bins = np.frombuffer(b"".join(frame["bins"]), np.uint8).reshape(len(frame), -1)
+        allowed = np.array([i for i in range(len(cuts)) if i != model.without])
+        forest = fit_block(bins, frame["label"].to_numpy(), cuts, model.settings, allowed, seed + int(frame["block"].iloc[0]))
+        return pd.DataFrame({"model": [frame["model"].iloc[0]], "base": forest.base, "feature": [forest.feature.tobytes()],
+                             "threshold": [forest.threshold.tobytes()], "value": [forest.value.tobytes()]})
+
+    labels = F.array(*[F.struct(F.lit(i).alias("model"), F.col(models[m].label).cast("double").alias("label"))
+                       for i, m in enumerate(names)])
+    row = F.xxhash64("station_id", "date")
+    dealt = (rows.withColumn("row", row).withColumn("block", F.pmod("row", F.lit(spread)).cast("int"))
+             .where(F.col("block") < blocks)
+             .select("row", "block", binned(features).alias("bins"), labels.alias("labels"))
+             .select("row", "block", "bins", F.inline("labels")).where("label is not null and not isnan(label)"))
+    # More partitions than tasks, so that few models share one.
+    fitted = (dealt.repartition(8 * blocks * len(names), "model", "block").groupBy("model", "block")
+              .applyInPandas(boost, "model int, base double, feature binary, threshold binary, value binary"))
+    parts: dict[str, list[Forest]] = {}
+    # One row per model and block.
+    for r in fitted.collect():
+        name = names[r["model"]]
+        parts.setdefault(name, []).append(unpack(r, models[name].settings.depth))
+    return {name: merge(found) for name, found in parts.items()}
+
+
+def unpack(row, depth: int) -> Forest:
+    """A forest from the bytes of its arrays."""
+    inner = 2 ** depth - 1
+    return Forest(np.frombuffer(row["feature"], np.int16).reshape(-1, inner),
+                  np.frombuffer(row["threshold"]).reshape(-1, inner),
+                  np.frombuffer(row["value"]).reshape(-1, inner + 1), row["base"])
+
+
+def predictions(df: DataFrame, features: str, forests: list[Forest]) -> Column:
+    """Array with the prediction of every forest, all scored in one pass over each batch."""
+    shared = df.sparkSession.sparkContext.broadcast(forests)
+
+    @F.pandas_udf("array<double>")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for series in batches:
+            if len(series):
+                matrix = _matrix(series)
+                yield pd.Series(list(np.stack([f.predict(matrix) for f in shared.value], axis=1)))
+            else:
+                yield pd.Series([], dtype=object)
+
+    return score(features)
+
+
+def chained_models(labels: dict[str, str]) -> dict[str, Model]:
+    return {t: Model(label, CHAINED.get(t, CHAINED["default"])) for t, label in labels.items()}
+
+
+def quantile_model(label: str, alpha: float) -> Model:
+    return Model(label, replace(QUANTILE, quantile=alpha))

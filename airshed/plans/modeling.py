@@ -1,8 +1,7 @@
 """Model jobs: fitting, scoring, held-out accuracy, intervals and bundles.
 
-All of them share one fitted forecaster per data folder (see
-``models.forecaster``); ``PRESET`` picks the full tree settings ("full") or a
-light preset of the same models ("quick").
+All of them share one forecaster per data folder, whose parts are fitted on first use (see
+``models.forecaster``).
 """
 
 from __future__ import annotations
@@ -14,31 +13,23 @@ from pyspark.sql import functions as F
 from airshed.functions import (aqi_color, aqi_status, non_negative, pm_guardrail as guardrail,
                                round_half_up, seasonal_bias, unscale, calendar_parts, cyclic_degrees)
 from airshed.models.encoder import IMPUTE_SCALED, embed
-from airshed.models.forecaster import (QUANTILE_ALPHAS, Forecaster, fit_forecaster, fit_without_own_target,
-                                       guard, label_col, load_bundle, save_bundle, score_chained)
-from airshed.models.trees import PRESETS, predict
-from airshed.operators.classes import attach_advice
+from airshed.models.forecaster import (QUANTILE_ALPHAS, Forecaster, group_models, guard, label_col, load_bundle,
+                                       quantile_name, save_bundle, training, with_predictions)
+from airshed.models.forecaster import score_targets as predict_targets
 from airshed.operators.metrics import regression_metrics as metrics_of
 from airshed.operators.metrics import to_long
-from airshed.operators.features import scaled
 from airshed.plans.evaluation import sort_quantiles, summarize_draws
 from airshed.plans.requests import (cut_forecast_windows, load_timeline, overlay_current_hour,
                                     requests_table)
-from airshed.schemas import (MODEL_FEATURES, NON_NEGATIVE_TARGETS, PLAIN_FEATURES, PM_TARGETS, TARGETS,
-                             WEATHER, WEATHER_TARGETS)
+from airshed.schemas import MODEL_FEATURES, PLAIN_FEATURES, PM_TARGETS, TARGETS, WEATHER, WEATHER_TARGETS
 from airshed.session import scratch_path
 from airshed.sources.payloads import array_daily_rows, array_hourly_rows
 from airshed.sources.tables import read_table
 from airshed.streaming.refresh import normalize_method
 
-PRESET = "full"
 MC_DRAWS = 50
 
 
-def _fit(spark: SparkSession, data_dir: str) -> tuple[Forecaster, DataFrame]:
-    return fit_forecaster(spark, data_dir, PRESET)
-
-
 def _metrics(scored: DataFrame, n_features, prefix: str = "pred_") -> DataFrame:
     long = to_long(guard(scored, prefix), ["station_id", "date"], {t: (t, f"{prefix}{t}") for t in TARGETS})
     out = metrics_of(long)
@@ -48,78 +39,50 @@ def _metrics(scored: DataFrame, n_features, prefix: str = "pred_") -> DataFrame:
                       "mse", "rmse", "mae", "r2")
 
 
-def _test_rows(table: DataFrame, hybrid: bool = True) -> DataFrame:
-    rows = table.where(F.col("split") == "test")
-    if hybrid:
-        rows = rows.where(F.col("features49").isNotNull()).withColumn("features", F.col("features49"))
-    return rows
-
-
 def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the hybrid forecaster and report held-out accuracy per target (real units, guardrails)."""
-    fc, table = _fit(spark, data_dir)
-    scored = score_chained(fc, _test_rows(table), raw=True)
+    data = training(spark, data_dir)
+    scored = predict_targets(data.hybrid.where("split = 'test'"), data.forests("chained"), raw=True)
     out = _metrics(scored, len(MODEL_FEATURES))
     return out.withColumn("leaked", F.col("target").isin(WEATHER_TARGETS))
 
 
-def without_position(index: int):
-    """The 49 features without the one at ``index``."""
-    return F.filter("features49", lambda v, i: i != F.lit(index))
-
-
 def fit_trees_without_own_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of trees whose features leave out the target's own same-day value."""
-    fc, table = _fit(spark, data_dir)
-    models = dict(fc.chained)
-    models.update(fit_without_own_target(fc, table))
-    rows = _test_rows(table)
-    scored = rows
-    for t in TARGETS:
-        feats = F.col("features49") if t in PM_TARGETS else without_position(MODEL_FEATURES.index(t))
-        part = scored.withColumn("features", feats)
-        scored = score_chained(fc, part, raw=True, models={t: models[t]})
-    counts = {t: len(MODEL_FEATURES) - (0 if t in PM_TARGETS else 1) for t in TARGETS}
-    return _metrics(scored, counts)
+    data = training(spark, data_dir)
+    own = data.forests("own_excluded", "chained")
+    forests = {t: own.get(t) or data.forests("chained")[t] for t in TARGETS}
+    scored = predict_targets(data.hybrid.where("split = 'test'"), forests, raw=True)
+    return _metrics(scored, {t: len(MODEL_FEATURES) - (t in WEATHER_TARGETS) for t in TARGETS})
 
 
 def plain_tree_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of baseline trees on the 17 features without embeddings."""
-    fc, table = _fit(spark, data_dir)
-    scored = score_chained(fc, _test_rows(table, hybrid=False), raw=True, models=fc.plain)
+    data = training(spark, data_dir)
+    scored = predict_targets(data.plain.where("split = 'test'"), data.forests("plain"), raw=True)
     return _metrics(scored, len(PLAIN_FEATURES))
 
 
 def fit_chained_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chained tree models: settings and training size per target."""
-    fc, _ = _fit(spark, data_dir)
-    rows = []
-    for t, m in fc.chained.items():
-        rows.append((t, label_col(t), len(MODEL_FEATURES), m.getNumTrees, int(m.getOrDefault("maxDepth")),
-                     float(m.getOrDefault("stepSize")), int(m.numFeatures)))
+    """The chained tree models: label, settings and size per target."""
+    fitted = training(spark, data_dir).forests("chained")
+    models = group_models("chained")
+    rows = [(t, label_col(t), len(MODEL_FEATURES), len(f.feature), models[t].settings.depth, models[t].settings.rate,
+             int((f.threshold < np.inf).sum())) for t, f in fitted.items()]
     return spark.createDataFrame(rows, "target string, label string, n_features int, trees int, max_depth int, "
-                                       "step_size double, fitted_features int")
+                                       "step_size double, splits int")
 
 
 def fit_sequence_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training history of the recurrent encoder: loss per epoch on fit and validation windows."""
-    fc, _ = _fit(spark, data_dir)
-    return spark.createDataFrame([(e, tl, vl) for e, tl, vl in fc.history],
-                                 "epoch int, train_loss double, val_loss double")
-
-
-def _windows(spark, data_dir, fc):
-    from airshed.plans.dataset import split_table, training_table, windows_from
-    split = split_table(training_table(spark, data_dir))
-    return windows_from(split, fc.scalers)
+    data = training(spark, data_dir)
+    data.encoder()
+    return spark.createDataFrame(data.forecaster.history, "epoch int, train_loss double, val_loss double")
 
 
 def embed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoder's 32-value hidden state of every complete window, dropout off."""
-    fc, _ = _fit(spark, data_dir)
-    return embed(_windows(spark, data_dir, fc).select("station_id", "date", "window"), fc.encoder,
-                 impute=IMPUTE_SCALED).select(
-        "station_id", "date", "embedding")
+    return training(spark, data_dir).hybrid.select("station_id", "date", "embedding")
 
 
 def _unscale_outputs(fc: Forecaster, col: str = "scaled_output") -> dict:
@@ -134,24 +97,24 @@ def _unscale_outputs(fc: Forecaster, col: str = "scaled_output") -> dict:
     return out
 
 
+def _sequence_outputs(data, windows: DataFrame) -> DataFrame:
+    """The encoder's own eight outputs per window, in real units."""
+    enc = embed(windows.select("station_id", "date", "window"), data.encoder(), with_output=True, impute=IMPUTE_SCALED)
+    cols = _unscale_outputs(data.forecaster)
+    return enc.select("station_id", "date", *[cols[t].alias(t) for t in TARGETS])
+
+
 def sequence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoder's own eight outputs per window, returned to real units."""
-    fc, _ = _fit(spark, data_dir)
-    enc = embed(_windows(spark, data_dir, fc).select("station_id", "date", "window"), fc.encoder, with_output=True,
-                impute=IMPUTE_SCALED)
-    cols = _unscale_outputs(fc)
-    return enc.select("station_id", "date", *[cols[t].alias(t) for t in TARGETS])
+    data = training(spark, data_dir)
+    return _sequence_outputs(data, data.windows)
 
 
 def evaluate_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence model, plain trees and their mean on their common held-out days, per target."""
-    fc, table = _fit(spark, data_dir)
-    rows = table.where(F.col("split") == "test")
-    seq = embed(_windows(spark, data_dir, fc).where(F.col("split") == "test").select("station_id", "date", "window"),
-                fc.encoder, with_output=True, impute=IMPUTE_SCALED)
-    cols = _unscale_outputs(fc)
-    seq = seq.select("station_id", "date", *[cols[t].alias(f"seq_{t}") for t in TARGETS])
-    plain = score_chained(fc, rows, raw=True, models=fc.plain, prefix="tree_")
+    data = training(spark, data_dir)
+    seq = _sequence_outputs(data, data.windows.where("split = 'test'")).withColumnsRenamed({t: f"seq_{t}" for t in TARGETS})
+    plain = predict_targets(data.plain.where("split = 'test'"), data.forests("plain"), raw=True, prefix="tree_")
     both = plain.join(seq, ["station_id", "date"])
     parts = []
     for t in TARGETS:
@@ -168,66 +131,50 @@ def evaluate_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fit_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pinball-loss models for both PM targets at 0.05, 0.5 and 0.95 and their fit."""
-    fc, table = _fit(spark, data_dir)
-    hybrid = table.where(F.col("features49").isNotNull()).withColumn("features", F.col("features49"))
-    parts = []
-    for (t, a), qm in fc.quantile.items():
-        label = label_col(t)
-        scored = qm.score(hybrid.select("split", "features", F.col(label).alias("y")), "q")
-        known = scored.where(F.col("y").isNotNull())
-        agg = known.agg(
-            F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("long").alias("n_train"),
-            (F.sum(F.when((F.col("split") == "train") & (F.col("y") < F.col("q")), 1).otherwise(0))
-             / F.sum(F.when(F.col("split") == "train", 1).otherwise(0))).alias("share_below"),
-            F.avg(F.when(F.col("split") == "test", F.abs(F.col("y") - F.col("q")))).alias("test_mae_log"))
-        parts.append(agg.select(F.lit(t).alias("target"), F.lit(float(a)).alias("alpha"), "n_train",
-                                "share_below", "test_mae_log"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    data = training(spark, data_dir)
+    scored = with_predictions(data.hybrid, data.forests("quantile"), prefix="q_")
+    parts = [x for t in PM_TARGETS for a in QUANTILE_ALPHAS for x in (
+        F.lit(t), F.lit(a), F.col(label_col(t)), F.col(f"`q_{quantile_name(t, a)}`"))]
+    long = scored.select("split", F.stack(F.lit(len(parts) // 4), *parts).alias("target", "alpha", "y", "q"))
+    train = F.col("split") == "train"
+    return long.where("y is not null and not isnan(y)").groupBy("target", "alpha").agg(
+        F.count_if(train).alias("n_train"),
+        F.avg(F.when(train, (F.col("y") < F.col("q")).cast("double"))).alias("share_below"),
+        F.avg(F.when(~train, F.abs(F.col("y") - F.col("q")))).alias("test_mae_log"))
 
 
 def calibrate_conformal_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformal half-widths of the PM targets from the trained models' calibration errors."""
-    fc, _ = _fit(spark, data_dir)
-    return spark.createDataFrame([(t, float(w), int(n)) for t, (w, n) in fc.widths.items()],
+    widths = training(spark, data_dir).widths()
+    return spark.createDataFrame([(t, float(w), int(n)) for t, (w, n) in widths.items()],
                                  "target string, width double, n long")
 
 
 def score_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of every target with a model for each feature row (PM in real units,
     winter offset added, non-negative targets clamped)."""
-    fc, table = _fit(spark, data_dir)
-    rows = table.where(F.col("features49").isNotNull()).withColumn("features", F.col("features49"))
-    scored = score_chained(fc, rows)
+    data = training(spark, data_dir)
+    scored = predict_targets(data.hybrid, data.forests("chained"))
     return scored.select("station_id", "date", *[F.col(f"pred_{t}").alias(t) for t in TARGETS])
 
 
 def save_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fitted forecaster as a versioned bundle, reload it and check that the
-    reloaded models predict the same values."""
-    fc, table = _fit(spark, data_dir)
+    """Store the fitted forecaster as a bundle in a new folder, reload it and check that the
+    reloaded models predict the same values on every training row."""
+    data = training(spark, data_dir)
+    fc = data.complete()
     path = scratch_path(spark, "bundle")
-    manifest = save_bundle(fc, spark, path)
+    save_bundle(fc, spark, path)
     again = load_bundle(spark, path)
-    rows = table.where(F.col("features49").isNotNull()).withColumn("features", F.col("features49"))
-    a = score_chained(fc, rows, raw=True).select("station_id", "date", *[f"pred_{t}" for t in TARGETS])
-    b = score_chained(again, rows, raw=True).select("station_id", "date",
-                                                   *[F.col(f"pred_{t}").alias(f"re_{t}") for t in TARGETS])
-    diff = a.join(b, ["station_id", "date"]).agg(*[
-        F.max(F.abs(F.col(f"pred_{t}") - F.col(f"re_{t}"))).alias(t) for t in TARGETS]).first()
-    same_encoder = bool(fc.encoder is not None and again.encoder is not None
-                        and np.allclose(fc.encoder, again.encoder))
-    out = [("scalers", len(again.scalers), True), ("encoder", int(again.encoder.size) if again.encoder is not None else 0,
-                                                    same_encoder)]
-    for t in TARGETS:
-        out.append((f"chained/{t}", 1, bool(diff[t] is not None and diff[t] < 1e-9)))
-    out.append(("plain", len(again.plain), len(again.plain) == len(fc.plain)))
-    out.append(("quantile", len(again.quantile), len(again.quantile) == len(fc.quantile)))
-    out.append(("conformal_widths", len(again.widths), again.widths == fc.widths))
-    del manifest
-    return spark.createDataFrame([(path, p, n, ok) for p, n, ok in out],
+    rows = {"plain": data.plain, "chained": data.hybrid, "quantile": data.hybrid}
+    out = [("scalers", len(again.scalers), again.scalers == fc.scalers),
+           ("encoder", len(again.encoder), bool((again.encoder == fc.encoder).all())),
+           ("conformal_widths", len(again.widths), again.widths == fc.widths)]
+    for group, table in rows.items():
+        both = with_predictions(with_predictions(table, fc.forests[group], "a_"), again.forests[group], "b_")
+        same = both.agg(*[F.max(F.abs(F.col(f"`a_{n}`") - F.col(f"`b_{n}`"))).alias(n) for n in fc.forests[group]]).first()
+        out += [(f"{group}/{n}", len(f.feature), same[n] == 0) for n, f in again.forests[group].items()]
+    return spark.createDataFrame([(path, *r) for r in out],
                                  "bundle string, part string, items int, reload_matches boolean")
 
 
@@ -268,14 +215,16 @@ def _hybrid_or_plain(fc: Forecaster, inputs: DataFrame, offset: bool = True) ->
     hybrid = rows.where(F.col("embedding").isNotNull()).withColumn(
         "features", F.concat(F.transform("embedding", lambda v: v.cast("double")), F.col("features")))
     plain = rows.where(F.col("embedding").isNull())
-    a = score_chained(fc, hybrid, offset=offset).withColumn("engine", F.lit("hybrid"))
-    b = score_chained(fc, plain, models=fc.plain, offset=offset).withColumn("engine", F.lit("plain"))
+    a = predict_targets(hybrid, fc.forests["chained"], offset=offset).withColumn("engine", F.lit("hybrid"))
+    b = predict_targets(plain, fc.forests["plain"], offset=offset).withColumn("engine", F.lit("plain"))
     return a.unionByName(b, allowMissingColumns=True)
 
 
 def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every forecast window, falling back to baseline trees without an embedding."""
-    fc, _ = _fit(spark, data_dir)
+    data = training(spark, data_dir)
+    data.forests("chained", "plain")
+    fc = data.forecaster
     scored = _hybrid_or_plain(fc, _forecast_inputs(spark, data_dir, fc), offset=False)
     return scored.select("request_id", "date", "engine", *[F.col(f"pred_{t}").alias(t) for t in TARGETS])
 
@@ -286,10 +235,8 @@ def _mc_summary(fc: Forecaster, inputs: DataFrame, draws: int = MC_DRAWS) -> Dat
         "request_id", "station_id", "date", "window", "features")
     enc = embed(base, fc.encoder, draws=draws).withColumn(
         "features", F.concat(F.transform("embedding", lambda v: v.cast("double")), F.col("features")))
-    out = enc
-    for t in PM_TARGETS:
-        out = predict(fc.chained[t], out, f"_log_{t}")
-        out = out.withColumn(t, non_negative(F.expm1(F.col(f"_log_{t}"))))
+    out = with_predictions(enc, {t: fc.forests["chained"][t] for t in PM_TARGETS}, "_log_").withColumns(
+        {t: non_negative(F.expm1(F.col(f"_log_{t}"))) for t in PM_TARGETS})
     long = out.select("request_id", "date", F.stack(F.lit(2), *[x for t in PM_TARGETS for x in (
         F.lit(t), F.col(t))]).alias("target", "value"))
     return summarize_draws(long, keys=("request_id", "date", "target"))
@@ -297,29 +244,25 @@ def _mc_summary(fc: Forecaster, inputs: DataFrame, draws: int = MC_DRAWS) -> Dat
 
 def mc_dropout_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty dropout draws per forecast window summarized into PM intervals."""
-    fc, _ = _fit(spark, data_dir)
+    data = training(spark, data_dir)
+    data.forests("chained")
+    fc = data.forecaster
     return _mc_summary(fc, _forecast_inputs(spark, data_dir, fc))
 
 
-def _qname(target: str, alpha: float) -> str:
-    return f"q_{target}_{int(round(alpha * 1000))}"
-
-
 def forecast_seven_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven days of the eight targets per request with the requested interval method,
     guardrails, current-hour overlay and air-quality class."""
-    fc, _ = _fit(spark, data_dir)
+    fc = training(spark, data_dir).complete()
     reqs = requests_table(spark, data_dir).withColumn("method", normalize_method(F.col("method")))
     inputs = _forecast_inputs(spark, data_dir, fc).join(reqs.select("request_id", "method"), "request_id")
     point = _hybrid_or_plain(fc, inputs)
     # quantile intervals for PM, on rows scored by the hybrid chain
     q_rows = point.where((F.col("engine") == "hybrid") & (F.col("method") == "quantile"))
-    for t in PM_TARGETS:
-        for a in QUANTILE_ALPHAS:
-            q_rows = fc.quantile[(t, a)].score(q_rows, _qname(t, a))
+    q_rows = with_predictions(q_rows, fc.forests["quantile"], "q_")
     q_cols = {}
     for t in PM_TARGETS:
-        pred, lo, hi = sort_quantiles(*[F.col(_qname(t, a)) for a in QUANTILE_ALPHAS], F.col("date"))
+        pred, lo, hi = sort_quantiles(*[F.col(f"`q_{quantile_name(t, a)}`") for a in QUANTILE_ALPHAS], F.col("date"))
         q_cols[t] = F.struct(F.lit(None).cast("double").alias("std"), F.array(lo, hi).alias("confidence_90"),
                              F.lit(None).cast("array<double>").alias("confidence_95"),
                              F.lit("quantile_regression").alias("method"), pred.alias("prediction"))

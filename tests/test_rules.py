@@ -203,9 +203,3 @@ def test_percentile_of_a_small_group_beside_a_large_one(spark):
     got = {r.k: r.value for r in exact_percentile(df, "k", "v", 0.9).collect()}
     for k, vs in values.items():
         assert got[k] == pytest.approx(float(np.quantile(vs, 0.9)), abs=1e-12)
-
-
-def test_model_jobs_train_in_full(monkeypatch):
-    from airshed.plans import modeling
-    monkeypatch.setattr(modeling, "fit_forecaster", lambda spark, data_dir, preset: preset)
-    assert modeling._fit(None, "") == "full"
