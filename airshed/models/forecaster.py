@@ -70,10 +70,10 @@ class Forecaster:
 
 
 class Training:
-    """The training table cut into windows and features, and the forecaster fitted to it."""
+    """A split training table cut into windows and features, and the forecaster fitted to its 'train' rows."""
 
-    def __init__(self, dataset: DataFrame, config: EncoderConfig | None = None):
-        self.split = materialize(split_table(dataset))
+    def __init__(self, split: DataFrame, config: EncoderConfig | None = None):
+        self.split = materialize(split)
         self.config = config or EncoderConfig()
         self.forecaster = Forecaster(scaler_params(fit_scalers(self.split)))
 
@@ -146,7 +146,7 @@ def training(spark: SparkSession, data_dir: str) -> Training:
     """The training data of a folder, with what was fitted to it in this session."""
     key = (spark.sparkContext.applicationId, data_dir, data_version(spark, data_dir))
     if key not in _TRAINED:
-        _TRAINED[key] = Training(training_table(spark, data_dir))
+        _TRAINED[key] = Training(split_table(training_table(spark, data_dir)))
     return _TRAINED[key]
 
 

@@ -76,7 +76,7 @@ def fit_forests(rows: DataFrame, features: str, models: dict[str, Model], seed:
         bins = np.frombuffer(b"".join(frame["bins"]), np.uint8).reshape(len(frame), -1)
         allowed = np.array([i for i in range(len(cuts)) if i != model.without])
         forest = fit_block(bins, frame["label"].to_numpy(), cuts, model.settings, allowed, seed + int(frame["block"].iloc[0]))
-        return pd.DataFrame({"model": [frame["model"].iloc[0]], "base": forest.base, "feature": [forest.feature.tobytes()],
+        return pd.DataFrame({"model": [frame["model"].iloc[0]], "block": frame["block"].iloc[0], "base": forest.base, "feature": [forest.feature.tobytes()],
                              "threshold": [forest.threshold.tobytes()], "value": [forest.value.tobytes()]})
 
     labels = F.array(*[F.struct(F.lit(i).alias("model"), F.col(models[m].label).cast("double").alias("label"))
@@ -88,10 +88,10 @@ def fit_forests(rows: DataFrame, features: str, models: dict[str, Model], seed:
              .select("row", "block", "bins", F.inline("labels")).where("label is not null and not isnan(label)"))
     # More partitions than tasks, so that few models share one.
     fitted = (dealt.repartition(8 * blocks * len(names), "model", "block").groupBy("model", "block")
-              .applyInPandas(boost, "model int, base double, feature binary, threshold binary, value binary"))
+              .applyInPandas(boost, "model int, block int, base double, feature binary, threshold binary, value binary"))
     parts: dict[str, list[Forest]] = {}
     # One row per model and block.
-    for r in fitted.collect():
+    for r in fitted.orderBy("block").collect():
         name = names[r["model"]]
         parts.setdefault(name, []).append(unpack(r, models[name].settings.depth))
     return {name: merge(found) for name, found in parts.items()}

@@ -12,7 +12,7 @@ from airshed.operators.features import (chronological_split as split_windows, fi
 from airshed.operators.series import add_row_id, drop_empty_rows, interpolate_linear
 from airshed.plans.air import daily_pollutant_means
 from airshed.schemas import MODEL_FEATURES, PLAIN_FEATURES, POLLUTANTS, TARGETS, WEATHER
-from airshed.session import materialize
+from airshed.session import materialize, scratch_path, use_utc
 from airshed.sources.payloads import param_daily_weather
 from airshed.sources.tables import read_table
 
@@ -178,16 +178,15 @@ def renumber(df: DataFrame) -> DataFrame:
     return add_row_id(df.drop("id")).select(*DATASET_COLUMNS)
 
 
-def upsert_dataset(spark: SparkSession, store_path: str, update: DataFrame, cutoff=None) -> DataFrame:
-    """Merge ``update`` into the stored training table by (station_id, date) and
-    commit the result as a new version (ids renumbered per station)."""
-    from airshed.sources.store import commit_version, merge_by_key, read_current
-
-    stored = read_current(spark, store_path)
-    merged = update if stored is None else merge_by_key(stored, update.select(*DATASET_COLUMNS),
-                                                        ["station_id", "date"])
-    record = commit_version(renumber(merged), store_path, partition_by=["year"], cutoff=cutoff)
-    return spark.read.parquet(f"{store_path}/v{record['version']}").select(*DATASET_COLUMNS)
+def merge_by_key(stored: DataFrame, update: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``update`` replace stored rows with the same key whole or are inserted;
+    stored keys missing from the update stay."""
+    cols = update.columns
+    tagged = (stored.select(*cols, F.lit(1).alias("_src"))
+              .unionByName(update.select(*cols, F.lit(0).alias("_src"))))
+    rest = [c for c in cols if c not in keys]
+    best = tagged.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col("_src")).alias("_r"))
+    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
 def arrival_cutoff(spark: SparkSession, data_dir: str, share: float = 0.75):
@@ -197,13 +196,19 @@ def arrival_cutoff(spark: SparkSession, data_dir: str, share: float = 0.75):
     return row["lo"] + (row["hi"] - row["lo"]) * share
 
 
-def upsert_daily_dataset(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+def upsert_daily_dataset(spark: SparkSession, data_dir: str, cutoff=None, store: str | None = None) -> DataFrame:
     """Store the table built from data that arrived before ``cutoff``, then merge the
-    full build into it; returns the merged table."""
-    from airshed.session import scratch_path, use_utc
+    full build into it by station and day; returns the merged table.
 
+    Both are written by year to new folders under ``store`` (a shared scratch folder if not given).
+    """
     use_utc(spark)
     cutoff = cutoff or arrival_cutoff(spark, data_dir)
-    path = scratch_path(spark, "training-table")
-    upsert_dataset(spark, path, build_before(spark, data_dir, F.lit(cutoff)), cutoff=cutoff)
-    return upsert_dataset(spark, path, training_table(spark, data_dir), cutoff="all")
+    store = store or scratch_path(spark, "training-table")
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.repartition("year").write.partitionBy("year").parquet(f"{store}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{store}/{name}").select(*DATASET_COLUMNS)
+
+    stored = write(build_before(spark, data_dir, F.lit(cutoff)), "before")
+    return write(renumber(merge_by_key(stored, training_table(spark, data_dir), ["station_id", "date"])), "merged")

@@ -180,9 +180,9 @@ def save_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ forecasting
 
-def _forecast_inputs(spark: SparkSession, data_dir: str, fc: Forecaster) -> DataFrame:
+def _forecast_inputs(spark: SparkSession, data_dir: str, fc: Forecaster, requests: DataFrame | None = None) -> DataFrame:
     """Forecast windows with their target day's 17 plain features and scaled windows."""
-    timeline = load_timeline(spark, data_dir)
+    timeline = load_timeline(spark, data_dir, requests)
     w = Window.partitionBy("request_id").orderBy("date")
     timeline = timeline.withColumn("pressure_delta",
                                    F.coalesce(F.col("pressure") - F.lag("pressure").over(w), F.lit(0.0)))
@@ -253,9 +253,13 @@ def mc_dropout_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_seven_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven days of the eight targets per request with the requested interval method,
     guardrails, current-hour overlay and air-quality class."""
-    fc = training(spark, data_dir).complete()
-    reqs = requests_table(spark, data_dir).withColumn("method", normalize_method(F.col("method")))
-    inputs = _forecast_inputs(spark, data_dir, fc).join(reqs.select("request_id", "method"), "request_id")
+    return forecast_days(spark, data_dir, training(spark, data_dir).complete(), requests_table(spark, data_dir))
+
+
+def forecast_days(spark: SparkSession, data_dir: str, fc: Forecaster, requests: DataFrame) -> DataFrame:
+    """Forecast up to seven days for each of ``requests`` with the given forecaster."""
+    reqs = requests.withColumn("method", normalize_method(F.col("method")))
+    inputs = _forecast_inputs(spark, data_dir, fc, requests).join(reqs.select("request_id", "method"), "request_id")
     point = _hybrid_or_plain(fc, inputs)
     # quantile intervals for PM, on rows scored by the hybrid chain
     q_rows = point.where((F.col("engine") == "hybrid") & (F.col("method") == "quantile"))
@@ -293,7 +297,7 @@ def forecast_seven_days(spark: SparkSession, data_dir: str) -> DataFrame:
     out = out.withColumn("pred_pm2_5", guardrail(F.col("pred_pm2_5"), F.col("pred_pm10")))
     out = out.withColumns({f"pred_{t}": round_half_up(F.col(f"pred_{t}")) for t in TARGETS})
     payloads = read_table(spark, data_dir, "array_payloads")
-    overlay = overlay_current_hour(requests_table(spark, data_dir).select("request_id", "station_id", "requested_at"),
+    overlay = overlay_current_hour(requests.select("request_id", "station_id", "requested_at"),
                                    array_daily_rows(payloads), array_hourly_rows(payloads))
     ov = overlay.where("overlaid").select("request_id", "date", *[F.col(c).alias(f"_o_{c}") for c in
                                                                   ("temp_avg", "humidity", "wind_speed", "rainfall")])

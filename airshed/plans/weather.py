@@ -50,6 +50,15 @@ def ingest_array_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return array_hourly_rows(_arrays(spark, data_dir))
 
 
+def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather payloads of both kinds that give no rows, each with its reason."""
+    columns = ["payload_id", "station_id", "fetched_at", "reason", "body"]
+    parts = {"param_payloads": quarantine_param_payloads(spark, data_dir),
+             "array_payloads": quarantine_array_payloads(spark, data_dir)}
+    params, arrays = (df.select(F.lit(name).alias("table_name"), *columns) for name, df in parts.items())
+    return params.unionByName(arrays)
+
+
 def blend_history(primary: DataFrame, backup: DataFrame) -> DataFrame:
     """Cell-by-cell blend of two daily weather tables keyed by (station_id, date).
 

@@ -72,5 +72,8 @@ def clean_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def quarantined_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Rejected landed rows with the reason they were rejected."""
-    return split_readings(readings, stations)[1]
+    """Rejected landed readings with the reason; re-delivered copies count once."""
+    rejected = split_readings(readings, stations)[1]
+    rest = [c for c in rejected.columns if c != "reading_id"]
+    best = rejected.groupBy("reading_id").agg(F.max(F.struct(*rest)).alias("_best"))
+    return best.select("reading_id", *[F.col(f"_best.{c}").alias(c) for c in rest])

@@ -1,4 +1,4 @@
-"""Stored versions, incomplete payloads, empty metric groups and the stream over a table folder."""
+"""Stored tables, rejected readings, incomplete payloads, empty metric groups and the stream over a table folder."""
 
 from __future__ import annotations
 
@@ -10,24 +10,36 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.operators.metrics import regression_metrics
+from airshed.plans.dataset import merge_by_key
+from airshed.plans.landing import write_parts
 from airshed.schemas import AIR_READINGS
 from airshed.session import scratch_path
 from airshed.sources.payloads import array_daily_rows, param_daily_rows
-from airshed.sources.store import commit_version, latest_version, merge_by_key, read_current
+from airshed.sources.readings import quarantined_readings
 from airshed.streaming.air_daily import daily_mean_stream
 
 
-def test_second_write_merges_and_keeps_the_old_version(spark):
-    path = scratch_path(spark, "store")
-    assert read_current(spark, path) is None
-    commit_version(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path)
-    update = spark.createDataFrame([(2, "new"), (3, "c")], "k int, v string")
-    commit_version(merge_by_key(read_current(spark, path), update, ["k"]), path)
-    assert latest_version(spark, path)["version"] == 2
-    assert {tuple(r) for r in read_current(spark, path).collect()} == {(1, "a"), (2, "new"), (3, "c")}
-    # A write that stops before its commit leaves the table as it was.
-    update.write.parquet(f"{path}/v3")
-    assert read_current(spark, path).count() == 3
+def test_merge_replaces_whole_rows_and_keeps_the_others(spark):
+    stored = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    update = spark.createDataFrame([(2, None), (3, "c")], "k int, v string")
+    assert {tuple(r) for r in merge_by_key(stored, update, ["k"]).collect()} == {(1, "a"), (2, None), (3, "c")}
+
+
+def test_stored_tables_come_back_as_written(spark):
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 1), "a"), (2, None, "b")], "k int, date date, v string")
+    for part in ("date", None):
+        got = write_parts(rows, scratch_path(spark, "parts"), part)
+        assert got.columns == rows.columns and {tuple(r) for r in got.collect()} == {tuple(r) for r in rows.collect()}
+
+
+def test_rejected_readings_count_once(spark):
+    row = {f.name: None for f in AIR_READINGS.fields} | {"sensor_id": 1, "pm10": -999.0}
+    time = dt.datetime(2024, 1, 1)
+    landed = [row | {"reading_id": i, "station_id": s, "time": t} for i, s, t in
+              ((1, "S", time), (2, "S", None), (2, "S", None), (3, "s", time), (4, "s", None))]
+    got = quarantined_readings(spark.createDataFrame(landed, AIR_READINGS), spark.createDataFrame([("S",)], "station_id string"))
+    assert sorted((r.reading_id, r.reason, r.pm10) for r in got.collect()) == [
+        (2, "null_time", -999.0), (3, "unknown_station", -999.0), (4, "null_time", -999.0)]
 
 
 def test_payload_with_missing_arrays_keeps_the_others(spark):
