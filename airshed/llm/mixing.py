@@ -62,7 +62,7 @@ def _settle(items: Column, seed: Column) -> Column:
                         F.concat(state.settled, F.array(settled)).alias("settled"))
 
     start = F.struct(F.get(items, F.lit(0)).alias("open"), F.array().cast(f"array<{_ITEM}>").alias("settled"))
-    return F.aggregate(F.slice(items, 2, FAN_IN * FAN_IN), start, trade)
+    return F.aggregate(F.slice(items, 2, F.size(items)), start, trade)
 
 
 def round_copies(items: DataFrame, seed: int = 0) -> DataFrame:

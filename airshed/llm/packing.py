@@ -23,15 +23,17 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # White space before a space: only there can a pre-token reach over a space.
 _UNEVEN = re.compile(r"\s ")
 _SPACE = re.compile(r"\s")
+# The vocabulary's own token after all ranks; in a text it is read as that token.
+SPECIAL = "<|endoftext|>"
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss long"
 
 
 @lru_cache(maxsize=2)
 def encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a file of base64 tokens and ranks; special tokens are plain text."""
+    """The byte-level vocabulary of a file of base64 tokens and ranks, and ``SPECIAL``."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 def _encode_distinct(parts: list[str], lead: str, enc: tiktoken.Encoding) -> list[np.ndarray]:
@@ -55,9 +57,9 @@ def encode_texts(texts: list[str], enc: tiktoken.Encoding) -> list[np.ndarray]:
     """Token ids of every text, each distinct word of the batch encoded once.
 
     Pre-tokens start at spaces, so a text is the sum of its space-separated
-    parts.  Texts with white space before a space are encoded whole.
+    parts.  Texts with white space before a space, or ``SPECIAL``, are encoded whole.
     """
-    even = [not _UNEVEN.search(t) for t in texts]
+    even = [not _UNEVEN.search(t) and SPECIAL not in t for t in texts]
     parts = pc.split_pattern(pa.array([t for t, e in zip(texts, even) if e], pa.string()), " ")
     offsets = np.asarray(parts.offsets)
     coded = parts.values.dictionary_encode()
@@ -75,7 +77,7 @@ def encode_texts(texts: list[str], enc: tiktoken.Encoding) -> list[np.ndarray]:
     index = np.repeat(begins[codes] - ends[:-1], taken) + np.arange(ends[-1])
     tokens = flat[index]
     whole = iter([tokens[a:b] for a, b in zip(ends[offsets[:-1]], ends[offsets[1:]])])
-    return [next(whole) if e else np.array(enc.encode_ordinary(t), dtype="<u4") for t, e in zip(texts, even)]
+    return [next(whole) if e else np.array(enc.encode(t, allowed_special="all"), dtype="<u4") for t, e in zip(texts, even)]
 
 
 def document_pieces(documents: DataFrame, ranks_path: str, max_tokens: int) -> DataFrame:

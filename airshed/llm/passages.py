@@ -73,7 +73,7 @@ def _shared(found: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
          pa.array(total.view(np.int64), mask=~run)], ["window", "doc_id", "n", "total"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], length: int, together: int) -> Iterator[pa.RecordBatch]:
     """Every document's distinct windows, a bounded number of them at a time."""
     def flush() -> Iterator[pa.RecordBatch]:
         rows = _shared(sorted(found, key=lambda d: (d[0] is None, d[0] or 0)))
@@ -87,19 +87,19 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             if len(hashes):
                 found.append((doc_id.as_py(), hashes[_firsts(hashes)]))
                 held += len(hashes)
-            if held >= TOGETHER:
+            if held >= together:
                 yield from flush()
                 found, held = [], 0
     if found:
         yield from flush()
 
 
-def earlier_windows(documents: DataFrame, length: int) -> DataFrame:
+def earlier_windows(documents: DataFrame, length: int, together: int = TOGETHER) -> DataFrame:
     """Windows that a document with a smaller id has too, per ``doc_id``.
 
     ``windows`` holds single ones, ``runs`` stretches of a document's distinct windows.
     """
-    rows = documents.mapInArrow(partial(_windows, length=length), "window long, doc_id long, n long, total long")
+    rows = documents.mapInArrow(partial(_windows, length=length, together=together), "window long, doc_id long, n long, total long")
     # Stretches are settled; dealt by document, a passage that very many share makes no large group.
     same = Window.partitionBy("window", F.when(F.col("n").isNotNull(), F.coalesce("doc_id", F.lit(0))))
     first = F.min("doc_id").over(same)
@@ -157,7 +157,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             ["doc_id", "kept", "n_words", "spans"])
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 20) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 20, together: int = TOGETHER) -> DataFrame:
     """Cut every word that lies in a passage of ``length`` words seen before.
 
     Reads ``doc_id`` and ``text`` and returns one row per document: ``doc_id``,
@@ -169,10 +169,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20) -> DataFram
     Words are runs of anything but the space and U+0009 to U+000D.  A null text
     has none.  A missing id comes after all others.  Rows that share an id are
     not compared with each other, as neither comes first, so repeated rows get the same result.
-    Two different passages are taken for one with a chance of 2^-64.
+    Two different passages are taken for one with a chance of 2^-64.  Tasks compare about ``together``
+    windows among themselves before they are shuffled.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    windows = earlier_windows(texts, length)
+    windows = earlier_windows(texts, length, together)
     packed = texts.mapInArrow(_pack, "doc_id long, data binary")
     joined = packed.join(windows.withColumnRenamed("doc_id", "named"), F.col("doc_id").eqNullSafe(F.col("named")), "left")
     return joined.select("doc_id", "data", "windows", "runs").mapInArrow(

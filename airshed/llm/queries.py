@@ -24,11 +24,22 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Labelled documents used at most, so that their ids can be sent to every task.
+LABELLED = 1_000_000
+
+
+def _labelled(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFrame:
+    """Documents with a row in ``labels``; beyond ``LABELLED`` rows a sample of them, picked by hash."""
+    share = min(1.0, 0.99 * LABELLED / max(labels.count(), 1))
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return _table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base rules and likelihood ratio of every document; trusted text is labelled quality 1."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return quality.quality_rules(documents, documents.join(good, "doc_id", "left_semi"))
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    return quality.quality_rules(documents, _labelled(spark, data_dir, good))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,18 +99,17 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of the labelled documents, one in three of which is held out."""
-    learnt = _held_out() == F.lit(False)
-    labels = _table(spark, data_dir, "labels").where(learnt).select("doc_id", "toxic")
-    return fit_toxicity(_table(spark, data_dir, "documents").where(learnt).join(labels, "doc_id"))
+    labels = _table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
+    return fit_toxicity(_labelled(spark, data_dir, labels))
 
 
 def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; 0.7 and above counts as toxic."""
-    model = toxicity_model(spark, data_dir)
-    scored = _table(spark, data_dir, "documents").select(
-        "doc_id", _held_out().alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    documents = _table(spark, data_dir, "documents")
+    score = toxicity_score(documents, toxicity_model(spark, data_dir))
+    scored = documents.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

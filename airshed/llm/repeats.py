@@ -19,6 +19,8 @@ QGRAM = 32
 BLOCK = 16
 # Longer texts are read in stretches of this many bytes, which overlap.
 STRETCH = 1 << 22
+# Texts of runs are handled in pieces of about this many bytes.
+PIECE = 1 << 20
 _PLACE = np.uint64((1 << 23) - 1)
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _RUNS = "core long, whole long, doc_id long, first long, last long"
@@ -116,13 +118,25 @@ def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The text of every given run."""
     for frame in frames:
-        rows = []
+        rows, held = [], 0
         for doc_id, data, runs in zip(frame["doc_id"], frame["data"], frame["runs"]):
             text = _unpack(data)
             rows += [(doc_id, r["first"], text[r["first"]:r["last"] + LENGTH]) for r in runs]
+            held += len(text)
+            if held >= PIECE:
+                yield pd.DataFrame(rows, columns=["doc_id", "run", "data"])
+                rows, held = [], 0
         yield pd.DataFrame(rows, columns=["doc_id", "run", "data"])
 
 
+def _pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows with about ``PIECE`` bytes of ``data`` at a time."""
+    for frame in frames:
+        if len(frame):
+            for _, piece in frame.groupby(frame["data"].map(len).cumsum() // PIECE):
+                yield piece
+
+
 def _parts(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     """Runs cut into blocks of ``size`` strings, counted from the smallest q-gram.
 
@@ -130,10 +144,8 @@ def _parts(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     two runs lie in blocks with equal cores.  Only strings in the stretches that
     are still ``open`` are looked at.
     """
-    for frame in frames:
-        if frame.empty:
-            continue
-        # All runs of a batch are read as one text; strings over a seam are not looked up.
+    for frame in _pieces(frames):
+        # All runs of a piece are read as one text; strings over a seam are not looked up.
         buckets = Buckets(np.frombuffer(b"".join(frame["data"]), np.uint8))
         sizes = frame["data"].map(len).to_numpy()
         begin = np.cumsum(sizes) - sizes

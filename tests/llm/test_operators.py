@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
+from airshed.llm import repeats
 from airshed.llm.components import connected_components
 from airshed.llm.lattice import embedding_groups
 from airshed.llm.licenses import file_licenses
@@ -18,7 +20,7 @@ from airshed.llm.repeats import LENGTH, remove_repeats
 from airshed.llm.simhash import close_fingerprints, simhash_groups
 from airshed.llm.templates import drop_recurring_lines
 from airshed.llm.token_counts import PrefixTrie
-from airshed.llm.toxicity import fit_toxicity, toxicity_score
+from airshed.llm.toxicity import fit_toxicity, passage_ratio, toxicity_score
 
 
 def _words(rng, n):
@@ -53,6 +55,13 @@ def test_repeats_match_brute_force(documents, texts):
         assert got[i] == bytes(b for j, b in enumerate(d) if j not in gone)
 
 
+def test_runs_are_read_in_bounded_pieces():
+    frame = pd.DataFrame({"run": range(9), "data": [b"x" * (repeats.PIECE // 2)] * 9})
+    pieces = list(repeats._pieces(iter([frame, frame[:0]])))
+    assert [r for p in pieces for r in p["run"]] == list(range(9))
+    assert max(p["data"].map(len).sum() for p in pieces) <= 2 * repeats.PIECE
+
+
 def test_fingerprints_and_groups(documents, texts):
     got = {r.doc_id: r for r in simhash_groups(documents).collect()}
     assert len(got) == len(texts)
@@ -163,10 +172,22 @@ def test_toxicity_separates_held_out_texts(spark):
     rows = [(i, _words(rng, 40) + (" you zorgling fool " if i % 4 == 0 else " "), int(i % 4 == 0)) for i in range(120)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = fit_toxicity(table.where("doc_id < 80"))
-    scored = table.where("doc_id >= 80").select("toxic", toxicity_score(table.text, model).alias("p")).collect()
+    scored = table.where("doc_id >= 80").select("toxic", toxicity_score(table, model).alias("p")).collect()
     assert all((r.p >= 0.5) == bool(r.toxic) for r in scored)
 
 
+def test_toxicity_of_odd_tables(spark):
+    rows = spark.createDataFrame([(None, None, 1), (1, "", 0), (1, "", None), (2, "a " * 50_000, 0)], "doc_id long, text string, toxic int")
+    for labelled in (rows, rows.limit(0)):
+        scores = [r.p for r in rows.select(toxicity_score(rows, fit_toxicity(labelled)).alias("p")).collect()]
+        assert len(scores) == 4 and all(0 <= p <= 1 for p in scores)
+
+
+def test_the_most_toxic_passage_counts():
+    assert passage_ratio(np.array([0.0, 3.0, 0.0, 3.0, 3.0])) == 2.0
+    assert (passage_ratio(np.array([1.0, 2.0])), passage_ratio(np.array([]))) == (1.5, 0.0)
+
+
 def test_quality_counts(spark):
     text = "a b c d e f a b c d e g\nsame\nsame\n#*"
     rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")

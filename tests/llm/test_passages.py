@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from airshed.llm import passages
 from airshed.llm.passages import remove_repeated_passages
 
 LENGTH = 4
@@ -27,8 +26,7 @@ def expected(texts: dict) -> dict:
 
 
 @pytest.mark.parametrize("together", [1, 1 << 21])
-def test_passages_match_brute_force(spark, monkeypatch, together):
-    monkeypatch.setattr(passages, "TOGETHER", together)
+def test_passages_match_brute_force(spark, together):
     rng = np.random.default_rng(5)
     base = [" ".join(rng.choice(list("abcdefg"), 40)) for _ in range(12)]
     texts = dict(enumerate([None, "", " \n\t", "a b c", *base, base[0], base[0], base[1] + "\n" + base[2],
@@ -37,7 +35,7 @@ def test_passages_match_brute_force(spark, monkeypatch, together):
     rows = spark.createDataFrame([(i, t, "s", 1) for i, t in texts.items()],
                                  "doc_id long, text string, spans string, n long").repartition(3)
     got = {r.doc_id: (r.kept, r.n_words, sum(s.end - s.start for s in r.spans))
-           for r in remove_repeated_passages(rows, LENGTH).collect()}
+           for r in remove_repeated_passages(rows, LENGTH, together).collect()}
     assert got == expected(texts)
 
 
