@@ -23,7 +23,7 @@ from airshed.llm.toxicity import toxicity_score
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.7."""
     model = toxicity_model(spark, sf_dir)
-    return docs.where(toxicity_score(F.col("text"), model) < 0.7)
+    return docs.where(toxicity_score(docs, model) < 0.7)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
