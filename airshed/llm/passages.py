@@ -18,7 +18,7 @@ UNBASE = pow(BASE, -1, 1 << 64)
 # Rows of windows sent to Spark at a time.
 SLICE = 1 << 16
 # Windows compared within a task before they are shuffled.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 22
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -111,7 +111,7 @@ def earlier_windows(documents: DataFrame, length: int, together: int = TOGETHER)
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress the texts for the shuffle."""
-    squeeze = zstandard.ZstdCompressor(level=3).compress
+    squeeze = zstandard.ZstdCompressor(level=6).compress
     for batch in batches:
         data = pa.array([squeeze((t.as_py() or "").encode()) for t in batch["text"]], pa.binary())
         yield pa.RecordBatch.from_arrays([batch["doc_id"], data], ["doc_id", "data"])
