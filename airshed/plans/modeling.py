@@ -6,6 +6,8 @@ All of them share one forecaster per data folder, whose parts are fitted on firs
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,16 +15,18 @@ from pyspark.sql import functions as F
 from airshed.functions import (aqi_color, aqi_status, non_negative, pm_guardrail as guardrail,
                                round_half_up, seasonal_bias, unscale, calendar_parts, cyclic_degrees)
 from airshed.models.encoder import IMPUTE_SCALED, embed
-from airshed.models.forecaster import (QUANTILE_ALPHAS, Forecaster, group_models, guard, label_col, load_bundle,
-                                       quantile_name, save_bundle, training, with_predictions)
+from airshed.models.forecaster import (QUANTILE_ALPHAS, Forecaster, data_version, group_models, guard, label_col,
+                                       load_bundle, quantile_name, save_bundle, training, with_predictions)
 from airshed.models.forecaster import score_targets as predict_targets
+from airshed.operators.metrics import class_accuracy
 from airshed.operators.metrics import regression_metrics as metrics_of
 from airshed.operators.metrics import to_long
 from airshed.plans.evaluation import sort_quantiles, summarize_draws
+from airshed.plans.reports import log_metrics
 from airshed.plans.requests import (cut_forecast_windows, load_timeline, overlay_current_hour,
                                     requests_table)
 from airshed.schemas import MODEL_FEATURES, PLAIN_FEATURES, PM_TARGETS, TARGETS, WEATHER, WEATHER_TARGETS
-from airshed.session import scratch_path
+from airshed.session import materialize, scratch_path
 from airshed.sources.payloads import array_daily_rows, array_hourly_rows
 from airshed.sources.tables import read_table
 from airshed.streaming.refresh import normalize_method
@@ -39,11 +43,24 @@ def _metrics(scored: DataFrame, n_features, prefix: str = "pred_") -> DataFrame:
                       "mse", "rmse", "mae", "r2")
 
 
-def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the hybrid forecaster and report held-out accuracy per target (real units, guardrails)."""
+def train_forecast_models(spark: SparkSession, data_dir: str, store: str | None = None, log: str | None = None) -> DataFrame:
+    """Train the hybrid forecaster and report held-out accuracy per target (real units, guardrails).
+
+    The new folder ``store`` (a shared scratch folder if not given) gets the model ``bundle`` and the
+    held-out ``predictions``.  The accuracy, and for PM2.5 the share of days in the right air-quality
+    class, is appended to the metrics log ``log`` (by default in ``store``), once per state of the data.
+    """
     data = training(spark, data_dir)
-    scored = predict_targets(data.hybrid.where("split = 'test'"), data.forests("chained"), raw=True)
-    out = _metrics(scored, len(MODEL_FEATURES))
+    store = store or scratch_path(spark, "trained")
+    scored = guard(predict_targets(data.hybrid.where("split = 'test'"), data.forests("chained"), raw=True))
+    scored.select("station_id", "date", *TARGETS, *[f"pred_{t}" for t in TARGETS]).write.parquet(f"{store}/predictions")
+    save_bundle(data.forecaster, spark, f"{store}/bundle")
+    stored = spark.read.parquet(f"{store}/predictions")
+    out = materialize(_metrics(stored, len(MODEL_FEATURES)))
+    classes = class_accuracy(stored.where("pm2_5 is not null"), "pm2_5", "pred_pm2_5").select(
+        F.lit("pm2_5").alias("target"), F.col("accuracy").alias("class_accuracy"))
+    run_id = zlib.crc32(repr(data_version(spark, data_dir)).encode())
+    log_metrics(out.join(classes, "target", "left"), log or f"{store}/metric_log", run_id, "chained_trees")
     return out.withColumn("leaked", F.col("target").isin(WEATHER_TARGETS))
 
 
@@ -180,7 +197,7 @@ def save_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ forecasting
 
-def _forecast_inputs(spark: SparkSession, data_dir: str, fc: Forecaster, requests: DataFrame | None = None) -> DataFrame:
+def forecast_inputs(spark: SparkSession, data_dir: str, fc: Forecaster, requests: DataFrame | None = None) -> DataFrame:
     """Forecast windows with their target day's 17 plain features and scaled windows."""
     timeline = load_timeline(spark, data_dir, requests)
     w = Window.partitionBy("request_id").orderBy("date")
@@ -203,7 +220,7 @@ def _forecast_inputs(spark: SparkSession, data_dir: str, fc: Forecaster, request
     return cut.withColumn("scaled_window", scaled_window)
 
 
-def _hybrid_or_plain(fc: Forecaster, inputs: DataFrame, offset: bool = True) -> DataFrame:
+def hybrid_or_plain(fc: Forecaster, inputs: DataFrame, offset: bool = True) -> DataFrame:
     """Score each window with the hybrid chain when it has an embedding, else with the baseline."""
     base = inputs.drop("window").withColumnRenamed("scaled_window", "window")
     if fc.encoder is not None:
@@ -225,7 +242,7 @@ def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     data = training(spark, data_dir)
     data.forests("chained", "plain")
     fc = data.forecaster
-    scored = _hybrid_or_plain(fc, _forecast_inputs(spark, data_dir, fc), offset=False)
+    scored = hybrid_or_plain(fc, forecast_inputs(spark, data_dir, fc), offset=False)
     return scored.select("request_id", "date", "engine", *[F.col(f"pred_{t}").alias(t) for t in TARGETS])
 
 
@@ -247,7 +264,7 @@ def mc_dropout_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     data = training(spark, data_dir)
     data.forests("chained")
     fc = data.forecaster
-    return _mc_summary(fc, _forecast_inputs(spark, data_dir, fc))
+    return _mc_summary(fc, forecast_inputs(spark, data_dir, fc))
 
 
 def forecast_seven_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,8 +276,8 @@ def forecast_seven_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_days(spark: SparkSession, data_dir: str, fc: Forecaster, requests: DataFrame) -> DataFrame:
     """Forecast up to seven days for each of ``requests`` with the given forecaster."""
     reqs = requests.withColumn("method", normalize_method(F.col("method")))
-    inputs = _forecast_inputs(spark, data_dir, fc, requests).join(reqs.select("request_id", "method"), "request_id")
-    point = _hybrid_or_plain(fc, inputs)
+    inputs = forecast_inputs(spark, data_dir, fc, requests).join(reqs.select("request_id", "method"), "request_id")
+    point = hybrid_or_plain(fc, inputs)
     # quantile intervals for PM, on rows scored by the hybrid chain
     q_rows = point.where((F.col("engine") == "hybrid") & (F.col("method") == "quantile"))
     q_rows = with_predictions(q_rows, fc.forests["quantile"], "q_")

@@ -21,6 +21,7 @@ ORACLE_QUERIES = [
     "station_registry", "metrics_report", "ingest_param_payloads", "humidity_unit_check",
     "build_training_dataset", "calendar_features", "chronological_split", "regression_metrics",
     "class_accuracy", "conformal_widths", "sample_interval_summary", "apply_seasonal_bias",
+    "restate_daily_means", "live_station_status",
 ]
 
 
