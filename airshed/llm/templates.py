@@ -150,6 +150,9 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_const
 
 def _without(text: Column, gone: Column) -> Column:
     """The text without the lines at the given places."""
-    lines = F.split(text, "\n")
-    places = F.sort_array(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
-    return F.when(gone.isNull(), text).otherwise(F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n"))
+    def rest(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    # As a lambda's variable, the lines are split once and not again for each place.
+    return F.when(gone.isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), rest)[0])

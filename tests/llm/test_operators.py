@@ -226,3 +226,14 @@ def test_licenses_are_named_by_version_and_variant(spark):
         "LicenseRef-other": "Released under the Garden Tools License"}
     files = spark.createDataFrame([(f"{name}.txt", text) for name, text in texts.items()], "path string, text string")
     assert {r.path: r.license for r in file_licenses(files).collect()} == {f"{name}.txt": name for name in texts}
+
+
+def test_lines_of_a_long_text_are_cut_in_time(spark):
+    """A text of very many lines, half of which two others have as well."""
+    shared = [f"line {'x' * (i % 50)} {i:x} of a long shared list" for i in range(40_000)]
+    own = [f"own {'y' * (i % 50)} {i:x}z" for i in range(40_000)]
+    mixed = "\n".join(line for pair in zip(shared, own) for line in pair)
+    docs = spark.createDataFrame([(1, "\n".join(shared)), (2, "\n".join(shared)), (3, mixed)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    kept = got[3].split("\n")
+    assert set(own) <= set(kept) and len(kept) < 80_000 and got[1] == "\n".join(shared)
