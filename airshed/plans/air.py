@@ -25,7 +25,7 @@ def ingest_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows without a time or with an unregistered station are quarantined (see
     ``quarantine_air_readings``); re-deliveries count once; -999 and NaN
-    become NULL.  ``land_air_readings`` writes this table partitioned by date.
+    become NULL.  ``refresh_stored_tables`` writes this table partitioned by date.
     """
     return load_clean_readings(spark, data_dir).select(*CLEAN_COLUMNS)
 
