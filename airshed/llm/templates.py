@@ -150,9 +150,16 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_const
 
 def _without(text: Column, gone: Column) -> Column:
     """The text without the lines at the given places."""
-    def rest(lines: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
-
-    # As a lambda's variable, the lines are split once and not again for each place.
-    return F.when(gone.isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), rest)[0])
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        rest = []
+        for text, places in zip(texts, gone):
+            if not text.is_valid:
+                rest.append(None)
+                continue
+            out = set(places.as_py())
+            rest.append("\n".join(line for i, line in enumerate(text.as_py().split("\n")) if i not in out))
+        return pa.array(rest, pa.string())
+
+    # Only texts that lose a line are sent to Python.
+    return F.when(gone.isNull(), text).otherwise(cut(F.when(gone.isNotNull(), text), gone))
