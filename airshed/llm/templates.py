@@ -8,8 +8,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from airshed.llm.text import stored, words
 
@@ -27,6 +29,35 @@ def _tokens(line: Column) -> Column:
     return words(F.when(line.rlike("[0-9]"), masked).otherwise(line))
 
 
+@F.arrow_udf(BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Texts compressed for the shuffle."""
+    squeeze = zstandard.ZstdCompressor(level=6).compress
+    return pa.array([squeeze(t.as_py().encode()) if t.is_valid else None for t in texts], pa.binary())
+
+
+def _lines(packed: pa.Array) -> Iterator[list[str] | None]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(p.as_py()).decode().split("\n") if p.is_valid else None for p in packed)
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def _lines_at(packed: pa.Array, places: pa.Array) -> pa.Array:
+    """The lines of packed texts at the given places; null beyond the end."""
+    found = [[lines[i] if lines and i < len(lines) else None for i in at.as_py()] for lines, at in zip(_lines(packed), places)]
+    return pa.array(found, pa.list_(pa.string()))
+
+
+@F.arrow_udf(StringType())
+def _without(packed: pa.Array, places: pa.Array) -> pa.Array:
+    """Packed texts without the lines at the given places."""
+    rest = []
+    for lines, at in zip(_lines(packed), places):
+        gone = set(at.as_py() or ())
+        rest.append(None if lines is None else "\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return pa.array(rest, pa.string())
+
+
 def _parse(batches: Iterator[pa.RecordBatch], min_documents: int, min_constant: int) -> Iterator[pa.RecordBatch]:
     """Place, shape and leaf of the lines of each text."""
     digest, field = xxhash.xxh64_intdigest, FIELD.encode()
@@ -97,9 +128,9 @@ def line_templates(documents: DataFrame, lines: DataFrame, min_constant: int) ->
     # Only leaves with several kinds of line need their tokens, read from each kind's first document.
     wanted = live.where("kinds > 1").groupBy("doc_id").agg(
         F.collect_list(F.struct("place", "leaf", "shape")).alias("kinds"))
-    read = documents.select("doc_id", "text").join(wanted, "doc_id").select(
-        F.split("text", "\n").alias("lines"), F.explode("kinds").alias("k"))
-    varied = stored(read.select("k.leaf", "k.shape", _tokens(F.get("lines", F.col("k.place"))).alias("tokens"))
+    read = documents.select("doc_id", _packed("text").alias("text")).join(wanted, "doc_id").select(
+        F.explode(F.arrays_zip("kinds", _lines_at("text", F.col("kinds.place")).alias("line"))).alias("k"))
+    varied = stored(read.select("k.kinds.leaf", "k.kinds.shape", _tokens(F.col("k.line")).alias("tokens"))
                     .dropDuplicates(["leaf", "shape"]).where(F.size("tokens") > min_constant), "varied")
 
     # The documents of each kind, up to the number that decides.
@@ -142,24 +173,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_const
         "documents >= needed").select("template", "keep")
     dropped = (found.join(first, "template").where(F.struct("doc_id", "place") != F.col("keep"))
                .groupBy("doc_id").agg(F.collect_set("place").alias("_gone")))
-    return (documents.join(dropped, "doc_id", "left")
-            .withColumn("text", _without(F.col("text"), F.col("_gone")))
+    return (documents.withColumn("text", _packed("text")).join(dropped, "doc_id", "left")
+            .withColumn("text", _without("text", "_gone"))
             .withColumn("n_dropped", F.greatest(F.size("_gone"), F.lit(0)).cast("long"))
             .select(*[c for c in documents.columns if c != "n_dropped"], "n_dropped"))
-
-
-def _without(text: Column, gone: Column) -> Column:
-    """The text without the lines at the given places."""
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        rest = []
-        for text, places in zip(texts, gone):
-            if not text.is_valid:
-                rest.append(None)
-                continue
-            out = set(places.as_py())
-            rest.append("\n".join(line for i, line in enumerate(text.as_py().split("\n")) if i not in out))
-        return pa.array(rest, pa.string())
-
-    # Only texts that lose a line are sent to Python.
-    return F.when(gone.isNull(), text).otherwise(cut(F.when(gone.isNotNull(), text), gone))
