@@ -19,6 +19,9 @@ UNBASE = pow(BASE, -1, 1 << 64)
 SLICE = 1 << 16
 # Windows compared within a task before they are shuffled.
 TOGETHER = 1 << 22
+# Texts and bytes of the dictionary that helps to compress all others.  It has no part in the result.
+SAMPLE_TEXTS = 1000
+SAMPLE_BYTES = 1_000_000
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -109,9 +112,20 @@ def earlier_windows(documents: DataFrame, length: int, together: int = TOGETHER)
         F.collect_list(F.when(F.col("n").isNotNull(), F.struct("window", "n", "total"))).alias("runs"))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample(texts: DataFrame) -> bytes:
+    """Beginnings of some texts, as a dictionary for compression."""
+    rows = texts.select(F.substring("text", 1, SAMPLE_BYTES // SAMPLE_TEXTS).alias("text")).limit(SAMPLE_TEXTS).collect()
+    return "\n".join(r.text or "" for r in rows).encode()[:SAMPLE_BYTES]
+
+
+def _dictionary(sample: bytes) -> zstandard.ZstdCompressionDict | None:
+    # Shorter ones are not accepted.
+    return zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(sample) >= 8 else None
+
+
+def _pack(batches: Iterator[pa.RecordBatch], sample: bytes) -> Iterator[pa.RecordBatch]:
     """Compress the texts for the shuffle."""
-    squeeze = zstandard.ZstdCompressor(level=6).compress
+    squeeze = zstandard.ZstdCompressor(level=6, dict_data=_dictionary(sample)).compress
     for batch in batches:
         data = pa.array([squeeze((t.as_py() or "").encode()) for t in batch["text"]], pa.binary())
         yield pa.RecordBatch.from_arrays([batch["doc_id"], data], ["doc_id", "data"])
@@ -133,9 +147,9 @@ def _given(values: np.ndarray, windows: pa.ListScalar, runs: pa.ListScalar) -> n
     return given
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, sample: bytes) -> Iterator[pa.RecordBatch]:
     """Drop the words under a window that is given, or that the document had before."""
-    unpack = zstandard.ZstdDecompressor().decompress
+    unpack = zstandard.ZstdDecompressor(dict_data=_dictionary(sample)).decompress
     for batch in batches:
         kept, spans, sizes = [], [], []
         for data, windows, runs in zip(batch["data"], batch["windows"], batch["runs"]):
@@ -174,7 +188,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20, together: i
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     windows = earlier_windows(texts, length, together)
-    packed = texts.mapInArrow(_pack, "doc_id long, data binary")
+    sample = _sample(texts)
+    packed = texts.mapInArrow(partial(_pack, sample=sample), "doc_id long, data binary")
     joined = packed.join(windows.withColumnRenamed("doc_id", "named"), F.col("doc_id").eqNullSafe(F.col("named")), "left")
     return joined.select("doc_id", "data", "windows", "runs").mapInArrow(
-        partial(_cut, length=length), "doc_id long, kept string, n_words long, spans array<struct<start:long,end:long>>")
+        partial(_cut, length=length, sample=sample), "doc_id long, kept string, n_words long, spans array<struct<start:long,end:long>>")
