@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.operators.metrics import regression_metrics
+from airshed.operators.series import interpolate_linear
 from airshed.plans.dataset import merge_by_key
 from airshed.plans.landing import write_parts
 from airshed.schemas import AIR_READINGS
@@ -85,3 +86,14 @@ def test_stream_reads_a_folder_of_part_files_or_one_file(spark, one_file):
     query.awaitTermination()
     days = {r.date: r.pm10 for r in spark.read.parquet(out).collect()}
     assert len(days) >= 5 and days[dt.date(2024, 1, 3)] == 2.0
+
+
+def test_series_filling_sorts_once_for_each_direction(spark):
+    names = [f"c{i}" for i in range(6)]
+    rows = spark.createDataFrame([("S", i, *[float(i) if (i + k) % 3 else None for k in range(6)]) for i in range(9)],
+                                 "station_id string, date int, " + ", ".join(f"{n} double" for n in names))
+    filled = interpolate_linear(rows, names)
+    plan = filled._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") <= 3
+    assert [r.c1 for r in filled.orderBy("date").collect()] == [0, 1, 2, 3, 4, 5, 6, 7, 7]
+    assert filled._jdf.queryExecution().executedPlan().toString().count("Sort [") <= 2
