@@ -120,3 +120,18 @@ def test_a_late_reading_is_counted_once(spark, landing):
         counts.append(record_late_readings(spark, query, late).agg(F.sum("n_dropped")).first()[0])
     assert counts == [None, None, 1, 1]
     assert dt.date(2024, 1, 2) not in {r.date for r in spark.read.parquet(out).collect()}
+
+
+def backlog(spark, landing):
+    """Two sensors' readings of 20 days, in several files."""
+    rows = [(i, i % 2, at(1 + i // 4, i // 2 % 2), float(i), at(25)) for i in range(80)]
+    readings(spark, rows).repartition(4).write.parquet(f"{landing}/air_readings.parquet")
+
+
+def test_daily_stream_takes_in_a_backlog_at_once(spark, landing):
+    backlog(spark, landing)
+    query = (daily_mean_stream(spark, landing, spark.read.parquet(f"{landing}/stations.parquet"), "1 day")
+             .writeStream.format("parquet").option("path", scratch_path(spark, "daily"))
+             .option("checkpointLocation", scratch_path(spark, "state")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
