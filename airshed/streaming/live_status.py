@@ -1,9 +1,10 @@
 """Current air-quality class of every station, kept up to date as readings land (Structured Streaming).
 
-The stream keeps the readings of each station-day as state, one per sensor and time, so a
+The stream keeps the readings of each station's month as state, one per sensor and time, so a
 correction replaces its reading whenever it comes.  Whenever hours change, it appends their
 new means; ``current_status`` picks each station's latest hour with a value from these.
-A station-day's state is bounded by its sensors and their readings of one day.
+Such a state is bounded by the station's sensors and their readings of one month; smaller ones would
+cost more to open than to update.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def latest_readings(readings: pd.DataFrame) -> pd.DataFrame:
 
 
 def _update(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Take new readings of a station-day into its state and return the hours that they touch."""
+    """Take new readings of a station's month into its state and return the hours that they touch."""
     new = pd.concat([f[READING] for f in frames])
     version, held = 0, []
     if state.exists:
@@ -42,11 +43,13 @@ def _update(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame
     state.update((version + 1, *[day[c].tolist() for c in READING]))
     hours = day["time"] // HOUR
     touched = hours.isin((new["time"] // HOUR).unique())
-    rows = []
-    for hour, values in day.loc[touched, "pm2_5"].groupby(hours[touched]):
-        known = values.dropna()
-        rows.append((key[0], hour * HOUR, version + 1, len(known), math.fsum(known) / len(known) if len(known) else None))
-    yield pd.DataFrame(rows, columns=["station_id", "hour", "version", "n_values", "pm2_5"]).astype({"pm2_5": "float64"})
+    values = day.loc[touched, "pm2_5"].groupby(hours[touched])
+    n, mean = values.count(), values.first()
+    if (n > 1).any():
+        several = touched & hours.isin(n.index[n > 1]) & day["pm2_5"].notna()
+        mean.update(day.loc[several, "pm2_5"].groupby(hours[several]).agg(lambda v: math.fsum(v) / len(v)))
+    yield pd.DataFrame({"station_id": key[0], "hour": n.index * HOUR, "version": version + 1, "n_values": n.to_numpy(),
+                        "pm2_5": mean.to_numpy("float64")})
 
 
 def hourly_mean_stream(spark: SparkSession, data_dir: str, file_name: str = "air_readings.parquet") -> DataFrame:
@@ -55,11 +58,11 @@ def hourly_mean_stream(spark: SparkSession, data_dir: str, file_name: str = "air
            .parquet(f"{data_dir.rstrip('/')}/{{{file_name}}}"))
     known = read_table(spark, data_dir, "stations").select(F.col("station_id").alias("_known")).distinct()
     usable = raw.where(F.col("time").isNotNull()).join(known, raw["station_id"] == known["_known"]).select(
-        "station_id", F.to_date("time").alias("date"), F.col("sensor_id").alias("sensor"),
+        "station_id", F.trunc("time", "month").alias("month"), F.col("sensor_id").alias("sensor"),
         F.unix_micros(F.col("time").cast("timestamp")).alias("time"),
         F.coalesce(F.unix_micros("received_at"), F.lit(-2**63)).alias("received"),
         F.col("reading_id").alias("reading"), null_sentinels(F.col("pm2_5")).alias("pm2_5"))
-    return usable.groupBy("station_id", "date").applyInPandasWithState(_update, HOURS, STATE, "append", "NoTimeout")
+    return usable.groupBy("station_id", "month").applyInPandasWithState(_update, HOURS, STATE, "append", "NoTimeout")
 
 
 def start_hourly_mean_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint_dir: str,

@@ -135,3 +135,13 @@ def test_daily_stream_takes_in_a_backlog_at_once(spark, landing):
              .option("checkpointLocation", scratch_path(spark, "state")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
+
+
+def test_live_status_keeps_one_state_for_a_month(spark, landing):
+    backlog(spark, landing)
+    out = scratch_path(spark, "hours")
+    query = start_hourly_mean_stream(spark, landing, out, scratch_path(spark, "state"))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    got = spark.read.schema(HOURS).parquet(out).collect()
+    assert sorted((r.n_values, r.pm2_5) for r in got) == [(2, 2 * i + 0.5) for i in range(40)]
