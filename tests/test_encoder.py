@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from airshed.models import lstm
+from airshed.models.encoder import _dropout
 
 
 def test_weight_count():
@@ -46,3 +47,20 @@ def test_dropout_off_is_deterministic():
     a, _, _ = lstm.forward(w, x)
     b, _, _ = lstm.forward(w, x)
     assert np.array_equal(a, b) and a.shape == (4, lstm.HIDDEN2)
+
+
+def test_many_windows_are_encoded_a_few_at_a_time(monkeypatch):
+    x = np.random.default_rng(2).uniform(size=(2 * lstm.SLICE + 5, 14, lstm.INPUTS))
+    whole, sizes, forward = lstm.forward(lstm.init_weights(3), x)[:2], [], lstm.forward
+    monkeypatch.setattr(lstm, "forward", lambda w, part, *masks: sizes.append(len(part)) or forward(w, part, *masks))
+    found = lstm.encode(lstm.init_weights(3), x)
+    assert sizes == [lstm.SLICE, lstm.SLICE, 5]
+    assert all(np.allclose(a, b, atol=1e-5) for a, b in zip(whole, found))
+
+
+def test_dropout_masks_depend_on_row_and_draw_alone():
+    keys, draws = np.repeat(np.arange(-50, 50), 4), np.tile(np.arange(1, 5), 100)
+    masks = _dropout(keys, draws, 42, 14)
+    assert np.array_equal(masks[7:9], _dropout(keys[7:9], draws[7:9], 42, 14))
+    assert len(np.unique(masks.reshape(400, -1), axis=0)) == 400
+    assert abs((masks > 0).mean() - 0.8) < 0.005 and abs(masks.mean() - 1) < 0.01
