@@ -83,6 +83,15 @@ def test_training_on_spark(spark, monkeypatch, block_rows):
     assert (again["up"].value == fitted["up"].value).all()
 
 
+def test_every_row_is_trained_on_beyond_the_largest_number_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(trees, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(trees, "MAX_BLOCKS", 1)
+    rows = spark.createDataFrame([("s", i, [float(i)], float(i * i)) for i in range(500)],
+                                 "station_id string, date int, features array<double>, y double")
+    fitted = fit_forests(rows, "features", {"y": Model("y", SMALL)})["y"]
+    assert fitted.base == pytest.approx(sum(i * i for i in range(500)) / 500)
+
+
 def test_settings_of_the_pm_models():
     assert CHAINED["pm2_5"] == replace(CHAINED["pm2_5"], trees=600, rate=0.03, depth=5, rows=0.8, columns=0.8)
     assert CHAINED["pm10"].trees == 500 and CHAINED["default"].trees == 200
