@@ -64,3 +64,16 @@ def test_dropout_masks_depend_on_row_and_draw_alone():
     assert np.array_equal(masks[7:9], _dropout(keys[7:9], draws[7:9], 42, 14))
     assert len(np.unique(masks.reshape(400, -1), axis=0)) == 400
     assert abs((masks > 0).mean() - 0.8) < 0.005 and abs(masks.mean() - 1) < 0.01
+
+
+def test_training_steps_reuse_their_memory():
+    rng = np.random.default_rng(4)
+    x, y = rng.uniform(size=(2, 8, 14, lstm.INPUTS)), rng.uniform(size=(2, 8, lstm.OUTPUTS))
+    w, room = lstm.init_weights(5), lstm.Room()
+    lstm.loss_and_grad(w, x[0], y[0], room=room)
+    held = {key: id(array) for key, array in room.arrays.items()}
+    loss, grad = lstm.loss_and_grad(w, x[1], y[1], room=room)
+    assert held and held == {key: id(array) for key, array in room.arrays.items()}
+    # What the first step left behind does not show in the second one.
+    alone, expected = lstm.loss_and_grad(w, x[1], y[1])
+    assert loss == alone and np.array_equal(grad, expected)
