@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from airshed.models import trees
+from airshed.models import boosting, trees
 from airshed.models.boosting import BINS, Boosting, Forest, bin_features, fit_block
 from airshed.models.trees import CHAINED, Model, fit_forests, predictions
 
@@ -95,3 +95,16 @@ def test_every_row_is_trained_on_beyond_the_largest_number_of_blocks(spark, monk
 def test_settings_of_the_pm_models():
     assert CHAINED["pm2_5"] == replace(CHAINED["pm2_5"], trees=600, rate=0.03, depth=5, rows=0.8, columns=0.8)
     assert CHAINED["pm10"].trees == 500 and CHAINED["default"].trees == 200
+
+
+@pytest.mark.parametrize("rows", [500, 20_000])
+@pytest.mark.parametrize("columns", [[0, 2, 3], [1, 2, 3, 4], [4]])
+def test_column_pairs_give_the_histogram_of_each_column(rows, columns):
+    rng = np.random.default_rng(6)
+    binned, node = rng.integers(0, BINS, (5, rows)).astype(np.uint8), rng.integers(0, 4, rows)
+    weights = rng.integers(0, 9, rows).astype(float)
+    expected = np.zeros((4, len(columns), BINS))
+    for i, column in enumerate(columns):
+        np.add.at(expected, (node, i, binned[column]), weights)
+    found = boosting._histograms(boosting._paired(binned, np.array(columns)), len(columns), node, weights, 4)
+    assert np.array_equal(found, expected)
