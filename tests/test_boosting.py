@@ -6,10 +6,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from airshed.models import boosting, trees
 from airshed.models.boosting import BINS, Boosting, Forest, bin_features, fit_block
-from airshed.models.trees import CHAINED, Model, fit_forests, predictions
+from airshed.models.trees import CHAINED, Model, deal, fit_forests, longest_first, predictions
 
 SMALL = Boosting(trees=60, rate=0.1, depth=4, rows=0.9, columns=0.8)
 
@@ -108,3 +109,37 @@ def test_column_pairs_give_the_histogram_of_each_column(rows, columns):
         np.add.at(expected, (node, i, binned[column]), weights)
     found = boosting._histograms(boosting._paired(binned, np.array(columns)), len(columns), node, weights, 4)
     assert np.array_equal(found, expected)
+
+
+def test_each_model_and_block_has_its_own_task(spark):
+    rows = spark.range(400).selectExpr("cast(id as string) as station_id", "date'2024-01-01' as date", "cast(id as string) as bins",
+                                       "id as a", "if(id % 2 = 0, id, null) as b", "double('nan') as c")
+    labels = ["a", "b", "c"] * 3
+    dealt = deal(rows, labels, 2).selectExpr("part", "spark_partition_id() as task", "bins", "label").collect()
+    assert all(r.part == r.task and r.label == float(r.bins) for r in dealt)
+    assert {r.part // 2 for r in dealt} == {i for i, label in enumerate(labels) if label != "c"}
+    assert len(dealt) == 3 * (400 + 200)
+
+
+def test_long_models_start_first():
+    models = {"short": Model("y", SMALL), "deep": Model("y", replace(SMALL, depth=6)), "long": Model("y", replace(SMALL, trees=600))}
+    assert longest_first(models) == ["long", "deep", "short"]
+
+
+def test_models_are_fitted_once(spark, tmp_path):
+    log = str(tmp_path / "fits")
+
+    class Noted(Boosting):
+        """Notes each time that a task asks for the number of trees, which it does once per fit."""
+
+        def __getattribute__(self, name):
+            if name == "trees" and TaskContext.get():
+                with open(log, "a") as out:
+                    out.write("fit\n")
+            return super().__getattribute__(name)
+
+    rows = spark.range(300).selectExpr("cast(id as string) as station_id", "date'2024-01-01' as date",
+                                       "array(double(id), double(id % 7)) as x", "double(id) as y")
+    found = fit_forests(rows, "x", {m: Model("y", Noted(trees=3, rate=0.1, depth=2)) for m in "abc"})
+    assert sorted(found) == ["a", "b", "c"]
+    assert open(log).read().count("fit") == 3
