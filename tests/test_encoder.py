@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from airshed.models import lstm
-from airshed.models.encoder import _dropout
+from airshed.models.encoder import _dropout, part_count
 
 
 def test_weight_count():
@@ -77,3 +77,11 @@ def test_training_steps_reuse_their_memory():
     # What the first step left behind does not show in the second one.
     alone, expected = lstm.loss_and_grad(w, x[1], y[1])
     assert loss == alone and np.array_equal(grad, expected)
+
+
+def test_partitions_keep_all_cores_busy():
+    # Nine partitions on eight cores would leave seven cores idle for half of the time.
+    assert part_count(76_675, 8) == 8
+    assert part_count(76_675, 12) == 9
+    assert part_count(100, 8) == 1
+    assert part_count(10_000_000, 8) == 48
