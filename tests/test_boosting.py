@@ -44,6 +44,27 @@ def test_scores_equal_a_walk_down_the_trees():
     assert forest.predict(x[:0]).shape == (0,)
 
 
+def test_nodes_with_the_same_threshold_are_compared_once(monkeypatch):
+    x, y = sample(400)
+    cuts = cuts_of(x)
+    forest = fit_block(bin_features(x, cuts), y, cuts, SMALL, np.arange(5), seed=1)
+    compared, packbits = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda bits, **how: compared.append(len(bits)) or packbits(bits, **how))
+    scores = boosting.Scorer([forest, forest]).score(x)
+    split = np.isfinite(forest.threshold)
+    distinct = set(zip(forest.feature[split], forest.threshold[split]))
+    assert sum(compared) == len(distinct) < split.sum()
+    assert scores[:, 1] == pytest.approx([walk(forest, row) for row in x])
+
+
+@pytest.mark.parametrize("depth", [1, 3, 9])
+def test_trees_of_any_depth_are_scored(depth):
+    x, y = sample(700)
+    cuts = cuts_of(x)
+    forest = fit_block(bin_features(x, cuts), y, cuts, replace(SMALL, trees=11, depth=depth), np.arange(5), seed=1)
+    assert forest.predict(x) == pytest.approx([walk(forest, row) for row in x])
+
+
 def test_mean_model_learns_and_leaves_out_a_feature():
     x, y = sample()
     cuts = cuts_of(x)
