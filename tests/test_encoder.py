@@ -1,11 +1,11 @@
-"""Properties of the recurrent encoder's arithmetic (no Spark needed)."""
+"""Properties of the recurrent encoder's arithmetic, and dropout draws on Spark."""
 
 from __future__ import annotations
 
 import numpy as np
 
 from airshed.models import lstm
-from airshed.models.encoder import _dropout, part_count
+from airshed.models.encoder import _dropout, embed, part_count
 
 
 def test_weight_count():
@@ -66,6 +66,29 @@ def test_dropout_masks_depend_on_row_and_draw_alone():
     assert abs((masks > 0).mean() - 0.8) < 0.005 and abs(masks.mean() - 1) < 0.01
 
 
+def test_draws_of_a_window_share_its_first_layer(monkeypatch):
+    x, draws = np.random.default_rng(6).uniform(size=(2 * lstm.SLICE // 50 + 3, 14, lstm.INPUTS)), 50
+    masks = _dropout(np.repeat(np.arange(len(x)), draws), np.tile(np.arange(draws), len(x)), 42, 14)
+    expected = lstm.encode(lstm.init_weights(3), np.repeat(x, draws, axis=0), lambda rows: masks[rows])
+    seen, layer = [], lstm._lstm_forward
+    monkeypatch.setattr(lstm, "_lstm_forward", lambda x, W, b, hidden, room: seen.append((hidden, x.shape[2])) or layer(x, W, b, hidden, room))
+    found = lstm.encode(lstm.init_weights(3), x, lambda rows: masks[rows], draws)
+    assert all(np.allclose(a, b, atol=1e-6) for a, b in zip(expected, found))
+    assert sum(n for hidden, n in seen if hidden == lstm.HIDDEN1) == len(x)
+    assert sum(n for hidden, n in seen if hidden == lstm.HIDDEN2) == len(x) * draws
+
+
+def test_every_window_is_drawn_on_spark(spark):
+    rows = spark.range(7).selectExpr("id as request_id", "date'2024-01-01' as date", "id * 2 as kept",
+                                     "transform(sequence(1, 14), t -> transform(sequence(1, 10), i -> (id + t * i) / 200)) as window")
+    found = embed(rows, lstm.init_weights(3), draws=4).collect()
+    assert sorted((r.request_id, r.draw, r.kept) for r in found) == [(i, d, 2 * i) for i in range(7) for d in range(1, 5)]
+    assert len({tuple(r.embedding) for r in found}) == 28
+    again = embed(rows.repartition(3).where("request_id > 2"), lstm.init_weights(3), draws=4).collect()
+    drawn = {(r.request_id, r.draw): r.embedding for r in found}
+    assert all(np.allclose(r.embedding, drawn[r.request_id, r.draw], atol=1e-6) for r in again)
+
+
 def test_training_steps_reuse_their_memory():
     rng = np.random.default_rng(4)
     x, y = rng.uniform(size=(2, 8, 14, lstm.INPUTS)), rng.uniform(size=(2, 8, lstm.OUTPUTS))
